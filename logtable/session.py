@@ -14,13 +14,26 @@ JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings the JSON functions need; safe to call repeatedly."""
+    """Apply the SQL settings the JSON functions need; safe to call repeatedly.
+
+    Also ships this package's functions to Python workers by value, so user
+    handlers and pandas UDFs run on executors without the package installed.
+    """
     for key, value in JSON_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    _ship_package_by_value()
     return spark
 
 
+def _ship_package_by_value() -> None:
+    import logtable
+    from pyspark import cloudpickle
+
+    if logtable.__name__ not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(logtable)
+
+
 def build_session(app_name: str = "logtable", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session for command-line runs and tests.
