@@ -20,8 +20,9 @@ RECORD_TOPICS = ("change_records", "price_ticks", "quote_feed", "watch_updates",
 JSON_TOPICS = ("change_records", "price_ticks", "quote_feed", "envelopes")
 TOP_KEYS = 20
 HOT_SHARE = 0.01
-# Relative standard deviation of the distinct-key sketches.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% relative
+# error, at most 16 KB per group; small groups are counted exactly.
+DISTINCT_LG_K = 14
 
 
 def all_records(spark: SparkSession, base: str, tables=RECORD_TOPICS) -> DataFrame:
@@ -105,11 +106,16 @@ def hot_keys_approx(spark: SparkSession, base: str, share: float = HOT_SHARE) ->
         "topic", "key", F.col("records").alias("est_records"))
 
 
-def distinct_keys_approx(spark: SparkSession, base: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct key texts per topic and UTC hour (HyperLogLog++)."""
+def distinct_keys_approx(spark: SparkSession, base: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct key texts per topic and UTC hour.
+
+    One mergeable HyperLogLog sketch per group, combined map-side, so the
+    exchange carries sketches rather than keys.
+    """
     r = all_records(spark, base).where(F.col("key").isNotNull())
     r = r.select("topic", hour_of("timestamp").alias("hour"), record_text("key").alias("key"))
-    return r.groupBy("topic", "hour").agg(F.approx_count_distinct("key", rsd).alias("approx_keys"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k))
+    return r.groupBy("topic", "hour").agg(est.alias("approx_keys"))
 
 
 def message_volume_hourly(spark: SparkSession, base: str) -> DataFrame:

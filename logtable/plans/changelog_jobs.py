@@ -66,12 +66,12 @@ def lookup_with_default_job(spark: SparkSession, base: str, field: str = KEY_FIE
 
 def reduce_latest(spark: SparkSession, base: str) -> DataFrame:
     """Latest non-null value per key; tombstones delete nothing."""
-    return cl.reduce_latest(_texts(_records(spark, base)))
+    return cl.reduce_latest(_texts(_records(spark, base))).select("key", "value", "partition", "offset")
 
 
 def changelog_table(spark: SparkSession, base: str) -> DataFrame:
     """The change log as an upsert table; tombstones delete."""
-    return cl.upsert_table(_texts(_records(spark, base)))
+    return cl.upsert_table(_texts(_records(spark, base))).select("key", "value", "partition", "offset")
 
 
 def table_to_changelog(spark: SparkSession, base: str) -> DataFrame:
