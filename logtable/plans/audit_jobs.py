@@ -14,7 +14,7 @@ from logtable.functions.json import json_kind
 from logtable.operators import sequences
 from logtable.operators.prices import hour_of
 from logtable.session import configure
-from logtable.sources.records import read_table, record_text
+from logtable.sources.records import read_table, record_text, spread
 
 RECORD_TOPICS = ("change_records", "price_ticks", "quote_feed", "watch_updates", "envelopes", "text_messages")
 JSON_TOPICS = ("change_records", "price_ticks", "quote_feed", "envelopes")
@@ -148,7 +148,7 @@ _JSON_WS_END = r"[\}\]\"0-9a-z][ \t\n\r]*$"
 
 
 def _json_views(spark: SparkSession, base: str) -> DataFrame:
-    r = all_records(spark, base, JSON_TOPICS).where(F.col("value").isNotNull())
+    r = spread(all_records(spark, base, JSON_TOPICS)).where(F.col("value").isNotNull())
     r = r.select("topic", "partition", "offset", F.col("value").alias("raw"),
                  record_text("value").alias("value"))
     # Strict JSON; nothing may follow the top-level value but white space.

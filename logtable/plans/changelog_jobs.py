@@ -10,7 +10,7 @@ from logtable.functions.text import escape_quotes
 from logtable.operators import changelog as cl
 from logtable.operators.lookup import lookup_with_default, sized_broadcast, with_derived_key
 from logtable.session import configure
-from logtable.sources.records import read_table, record_text
+from logtable.sources.records import read_table, record_text, spread
 
 CHANGE_TOPIC = "change_records"
 LOOKUP_TABLE = "lookup_entries"
@@ -24,6 +24,11 @@ def _records(spark: SparkSession, base: str, table: str = CHANGE_TOPIC) -> DataF
     return read_table(spark, base, table)
 
 
+def _parsed_records(spark: SparkSession, base: str, table: str = CHANGE_TOPIC) -> DataFrame:
+    """Records for jobs that parse every payload: spread over all task slots."""
+    return spread(_records(spark, base, table))
+
+
 def rekey_lookup(records: DataFrame, dictionary: DataFrame, field: str = KEY_FIELD) -> DataFrame:
     """Re-key each keyed, non-deleted record by JSON member ``field`` and look
     the derived key up in the dictionary, one row per derived key ever seen.
@@ -40,7 +45,7 @@ def rekey_lookup(records: DataFrame, dictionary: DataFrame, field: str = KEY_FIE
 
 def rekey_lookup_latest(spark: SparkSession, base: str) -> DataFrame:
     """Flagship: change log re-keyed by ``fieldName``, looked up with a default."""
-    return rekey_lookup(_records(spark, base), read_table(spark, base, LOOKUP_TABLE))
+    return rekey_lookup(_parsed_records(spark, base), read_table(spark, base, LOOKUP_TABLE))
 
 
 def _texts(df: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def _texts(df: DataFrame) -> DataFrame:
 
 def rekey_by_json_field(spark: SparkSession, base: str, field: str = KEY_FIELD) -> DataFrame:
     """Per record with a value: its source key text and derived key."""
-    r = _records(spark, base).where(F.col("value").isNotNull())
+    r = _parsed_records(spark, base).where(F.col("value").isNotNull())
     t = r.select("partition", "offset", record_text("key").alias("source_key"),
                  record_text("value").alias("value"))
     return with_derived_key(t, "value", field).drop("value").distinct()
@@ -58,7 +63,7 @@ def rekey_by_json_field(spark: SparkSession, base: str, field: str = KEY_FIELD)
 
 def lookup_with_default_job(spark: SparkSession, base: str, field: str = KEY_FIELD) -> DataFrame:
     """Per keyed record with a value: derived key and its dictionary value or the default."""
-    r = _records(spark, base).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    r = _parsed_records(spark, base).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     t = r.select("partition", "offset", record_text("value").alias("value"))
     d = with_derived_key(t, "value", field).drop("value").distinct()
     return lookup_with_default(d, read_table(spark, base, LOOKUP_TABLE), "derived_key", "lookup_value")
@@ -124,7 +129,7 @@ def escape_payload_quotes(spark: SparkSession, base: str) -> DataFrame:
 def derived_key_usage(spark: SparkSession, base: str, field: str = KEY_FIELD) -> DataFrame:
     """Per derived key: records and distinct source keys giving it, and whether
     the dictionary knows it."""
-    r = _records(spark, base).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    r = _parsed_records(spark, base).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     t = r.select("partition", "offset", record_text("key").alias("source_key"),
                  record_text("value").alias("value"))
     per_record = with_derived_key(t, "value", field).drop("value").distinct()
@@ -142,7 +147,7 @@ def derived_key_usage(spark: SparkSession, base: str, field: str = KEY_FIELD) ->
 
 def source_key_moves(spark: SparkSession, base: str, field: str = KEY_FIELD) -> DataFrame:
     """Source keys whose derived key changed over their history."""
-    r = _records(spark, base).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    r = _parsed_records(spark, base).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     t = r.select("partition", "offset", record_text("key").alias("source_key"),
                  record_text("value").alias("value"))
     per_record = with_derived_key(t, "value", field).drop("value")
@@ -165,7 +170,7 @@ def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
     array in a declared member (or a non-number amount); ``tombstone`` rows
     have no value. Non-string scalars keep their JSON text.
     """
-    r = _records(spark, base).select("partition", "offset", record_text("value").alias("value"))
+    r = _parsed_records(spark, base).select("partition", "offset", record_text("value").alias("value"))
     j = with_members(r, "value", LISTENER_FIELDS)
 
     def kind(name):

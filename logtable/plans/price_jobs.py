@@ -12,7 +12,7 @@ from logtable.functions.text import price_message
 from logtable.operators import changelog as cl
 from logtable.operators.prices import hourly_bars, price_quantiles, with_tick_price
 from logtable.session import configure
-from logtable.sources.records import read_table, record_text
+from logtable.sources.records import read_table, record_text, spread
 
 PRICE_TOPIC = "price_ticks"
 QUOTE_TOPIC = "quote_feed"
@@ -23,7 +23,7 @@ AUDIT_CUT = datetime(2026, 11, 5, 0, 0, 0, tzinfo=timezone.utc)
 
 def _ticks(spark: SparkSession, base: str, table: str = PRICE_TOPIC) -> DataFrame:
     configure(spark)
-    return read_table(spark, base, table)
+    return spread(read_table(spark, base, table))
 
 
 def _price_texts(df: DataFrame) -> DataFrame:

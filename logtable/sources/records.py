@@ -67,6 +67,19 @@ def decode_records(df: DataFrame, keep_bytes: bool = False) -> DataFrame:
     return df.select(*out)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan arrives in fewer splits than
+    there are task slots (a capture written as one large row group is read by
+    one task). Row-heavy work such as JSON parsing then uses every core. A
+    large input already has more splits than slots and is returned unchanged,
+    so this adds no shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def distinct_records(df: DataFrame, position: list[str] | None = None) -> DataFrame:
     """One row per record position.
 
