@@ -187,3 +187,39 @@ def start_price_bars(ticks: DataFrame, target: str, checkpoint: str, lateness: s
     def sink(w):
         return w.format("parquet").outputMode("append").start(target)
     return _start(out, checkpoint, "price_bars", trigger, sink)
+
+
+def run_rekey_lookup_stream(spark, topic: str, dictionary: str | DataFrame, field: str, output: str,
+                            checkpoint: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+                            kafka_output: dict[str, str] | None = None,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """The flagship as one call: read ``topic`` (key and value as bytes),
+    re-key by JSON member ``field``, look up ``dictionary`` (a path or a
+    DataFrame with lookup_key and lookup_value), and keep the latest value per
+    derived key in the upsert table at ``output``; with ``kafka_output``
+    (``kafka.bootstrap.servers`` and ``topic``) each batch's rows are also
+    published keyed by derived key. Restarting with the same ``checkpoint``
+    resumes after the last committed batch.
+    """
+    from logtable.streaming.sources import read_topic_stream
+
+    records = read_topic_stream(spark, topic, fmt=fmt, options=options)
+    d = spark.read.parquet(dictionary) if isinstance(dictionary, str) else dictionary
+    t = records.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "partition", "offset", record_text("value").alias("value"))
+    t = with_derived_key(t, "value", field).drop("value")
+    t = lookup_with_default(t, d, "derived_key", "lookup_value")
+    state = _latest_state(t, ["derived_key"], ARRIVAL, ["lookup_value"]).withColumn(upsert.DELETED, F.lit(False))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert.write_batch(batch, output, batch_id)
+        if kafka_output:
+            w = batch.select(F.col("derived_key").cast("binary").alias("key"),
+                             F.col("lookup_value").cast("binary").alias("value")).write.format("kafka")
+            for k, v in kafka_output.items():
+                w = w.option(k, v)
+            w.save()
+
+    def sink(w):
+        return w.outputMode("update").foreachBatch(each_batch).start()
+    return _start(state, checkpoint, "rekey_lookup", trigger, sink)
