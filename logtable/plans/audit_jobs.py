@@ -25,6 +25,46 @@ HOT_SHARE = 0.01
 DISTINCT_LG_K = 14
 
 
+_CAPTURES_SQL = " UNION ALL ".join(
+    f'SELECT topic, "partition", "offset", "timestamp", key, value FROM {t}' for t in RECORD_TOPICS)
+
+# Reference SQL (DuckDB) over the captured topics registered as views.
+TOPIC_PARTITION_SUMMARY_SQL = f"""
+WITH r AS ({_CAPTURES_SQL}),
+p AS (SELECT topic, "partition", "offset", count(*) AS n,
+             bool_or(key IS NULL) AS nk, bool_or(value IS NULL) AS tomb
+      FROM r GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", count(*) AS records, CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing,
+       count(*) FILTER (WHERE tomb) AS tombstones, count(*) FILTER (WHERE nk) AS null_keys
+FROM p GROUP BY topic, "partition"
+"""
+
+REDELIVERED_RECORDS_SQL = f"""
+WITH r AS ({_CAPTURES_SQL})
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM r GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = f"""
+WITH r AS ({_CAPTURES_SQL}),
+p AS (SELECT DISTINCT topic, "partition", "offset" FROM r),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM p)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH r AS ({_CAPTURES_SQL}),
+p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM r),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM p)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(m) - epoch_us("timestamp") AS lateness_us
+FROM m WHERE "timestamp" < m
+"""
+
+
 def all_records(spark: SparkSession, base: str, tables=RECORD_TOPICS) -> DataFrame:
     """The union of the captured topics (each capture carries its topic name)."""
     configure(spark)

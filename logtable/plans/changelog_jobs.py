@@ -19,6 +19,17 @@ KEY_FIELD = "fieldName"
 MERGE_BATCH_OFFSETS = 10_000
 
 
+# Reference SQL (DuckDB) with the tables registered as views.
+CHANGELOG_COMPACTION_SQL = """
+SELECT key AS record_key, value AS record_value, "partition", "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) AS rn
+      FROM change_records WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
+RECORD_DEDUP_SQL = "SELECT DISTINCT * FROM change_records"
+
+
 def _records(spark: SparkSession, base: str, table: str = CHANGE_TOPIC) -> DataFrame:
     configure(spark)
     return read_table(spark, base, table)

@@ -11,6 +11,18 @@ from logtable.sources.records import read_table
 PERSON_UPDATES = "person_updates"
 
 
+# Reference SQL (DuckDB): list items in (seq, position) order, the last write per pair wins.
+ATTRIBUTE_UPSERT_SQL = """
+WITH e AS (SELECT outer_key, seq, persons, unnest(range(1, len(persons) + 1)) AS pos
+           FROM person_updates WHERE outer_key IS NOT NULL AND persons IS NOT NULL),
+k AS (SELECT outer_key, persons[pos].id AS inner_key, persons[pos].attributes AS value, seq, pos
+      FROM e WHERE persons[pos] IS NOT NULL AND persons[pos].id IS NOT NULL)
+SELECT outer_key, inner_key, value
+FROM (SELECT *, row_number() OVER (PARTITION BY outer_key, inner_key ORDER BY seq DESC, pos DESC) AS rn FROM k)
+WHERE rn = 1
+"""
+
+
 def _updates(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     return read_table(spark, base, PERSON_UPDATES)
