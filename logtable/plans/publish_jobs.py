@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtable.functions.text import sorted_map_json
 from logtable.session import configure, fresh_dir
 from logtable.sinks.audit import publish_with_audit
-from logtable.sinks.topics import publish
+from logtable.sinks.topics import publish, publish_with_receipts
 from logtable.sources.records import read_table
 
 MAP_MESSAGES = "map_messages"
@@ -39,3 +39,14 @@ def publish_audit(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_dir(spark, "map-publish")
     audit = run_map_publish(spark, base, f"{run}/topics", f"{run}/audit")
     return audit.select("topic", "records", "status")
+
+
+def broker_topic_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every map record to its topic and return a receipt per record.
+
+    Receipts are read back from what the sink holds; here the sink is a
+    folder per topic under the work root (Kafka needs its connector).
+    """
+    run = fresh_dir(spark, "broker-publish")
+    out = map_message_publish(spark, base).select("msg_id", "topic", "key", F.col("payload").alias("value"))
+    return publish_with_receipts(out, f"{run}/topics")

@@ -43,3 +43,15 @@ def publish_stream(df: DataFrame, target: str, checkpoint: str, fmt: str = "parq
     if fmt == "kafka":
         return w.format("kafka").start()
     return w.format(fmt).outputMode("append").start(target)
+
+
+def publish_with_receipts(df: DataFrame, target: str, id_col: str = "msg_id") -> DataFrame:
+    """Publish ``(id, topic, key, value)`` rows to topic folders under ``target``
+    and return one receipt per record as read back from the sink: id, topic,
+    ``status`` ``delivered`` and the file that holds it. A record missing from
+    the sink has no receipt, so comparing ids finds undelivered records."""
+    spark = df.sparkSession
+    publish(df.select(id_col, "topic", "key", "value"), target)
+    back = spark.read.parquet(target)
+    return back.select(id_col, "topic", F.lit("delivered").alias("status"),
+                       F.input_file_name().alias("location"))
