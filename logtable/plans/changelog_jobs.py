@@ -64,6 +64,16 @@ def _texts(df: DataFrame) -> DataFrame:
                      record_text("value").alias("value"))
 
 
+def _keyed(df: DataFrame) -> DataFrame:
+    """Key as text (keys compare as text), value still as bytes: jobs that keep
+    one record per key decode only the winners' values."""
+    return df.select("partition", "offset", record_text("key").alias("key"), "value")
+
+
+def _decoded(df: DataFrame) -> DataFrame:
+    return df.select("key", record_text("value").alias("value"), "partition", "offset")
+
+
 def rekey_by_json_field(spark: SparkSession, base: str, field: str = KEY_FIELD) -> DataFrame:
     """Per record with a value: its source key text and derived key."""
     r = _parsed_records(spark, base).where(F.col("value").isNotNull())
@@ -82,24 +92,24 @@ def lookup_with_default_job(spark: SparkSession, base: str, field: str = KEY_FIE
 
 def reduce_latest(spark: SparkSession, base: str) -> DataFrame:
     """Latest non-null value per key; tombstones delete nothing."""
-    return cl.reduce_latest(_texts(_records(spark, base))).select("key", "value", "partition", "offset")
+    return _decoded(cl.reduce_latest(_keyed(_records(spark, base))))
 
 
 def changelog_table(spark: SparkSession, base: str) -> DataFrame:
     """The change log as an upsert table; tombstones delete."""
-    return cl.upsert_table(_texts(_records(spark, base))).select("key", "value", "partition", "offset")
+    return _decoded(cl.upsert_table(_keyed(_records(spark, base))))
 
 
 def table_to_changelog(spark: SparkSession, base: str) -> DataFrame:
     """One update per keyed record, deletes as null values."""
-    return cl.table_to_changelog(_texts(_records(spark, base))).select("key", "value", "partition", "offset")
+    return _decoded(cl.table_to_changelog(_keyed(_records(spark, base))))
 
 
 def changelog_merged_updates(spark: SparkSession, base: str,
                              batch_size: int = MERGE_BATCH_OFFSETS) -> DataFrame:
     """Updates merged per key within each offset batch."""
-    return cl.merged_updates(_texts(_records(spark, base)), batch_size).select(
-        "key", "batch", "value", "partition", "offset")
+    out = cl.merged_updates(_keyed(_records(spark, base)), batch_size)
+    return out.select("key", "batch", record_text("value").alias("value"), "partition", "offset")
 
 
 def changelog_compaction(spark: SparkSession, base: str) -> DataFrame:

@@ -31,16 +31,26 @@ def _price_texts(df: DataFrame) -> DataFrame:
                      record_text("value").alias("value"))
 
 
+def _price_keyed(df: DataFrame) -> DataFrame:
+    """Symbol as text, value as bytes until one record per symbol is left."""
+    return df.select("partition", "offset", "timestamp", record_text("key").alias("symbol"), "value")
+
+
+def _price_table(records: DataFrame) -> DataFrame:
+    t = cl.upsert_table(records, key="symbol")
+    return t.select("symbol", record_text("value").alias("value"), "partition", "offset")
+
+
 def latest_price_table(spark: SparkSession, base: str) -> DataFrame:
     """Latest price message per symbol; tombstones delete the symbol."""
-    t = _price_texts(_ticks(spark, base))
-    return cl.upsert_table(t, key="symbol").select("symbol", "value", "partition", "offset")
+    return _price_table(_price_keyed(_ticks(spark, base)))
 
 
 def price_changelog(spark: SparkSession, base: str) -> DataFrame:
     """The price table's updates record by record, deletes as null values."""
-    t = _price_texts(_ticks(spark, base)).drop("timestamp")
-    return cl.table_to_changelog(t, key="symbol").select("symbol", "value", "partition", "offset")
+    t = _price_keyed(_ticks(spark, base)).drop("timestamp")
+    out = cl.table_to_changelog(t, key="symbol")
+    return out.select("symbol", record_text("value").alias("value"), "partition", "offset")
 
 
 def price_tick_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -53,15 +63,14 @@ def price_tick_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def price_table_as_of(spark: SparkSession, base: str, cut: datetime = AUDIT_CUT) -> DataFrame:
     """The latest-price table as it stood at create time ``cut``."""
-    t = cl.as_of(_price_texts(_ticks(spark, base)), F.lit(cut))
-    return cl.upsert_table(t, key="symbol").select("symbol", "value", "partition", "offset")
+    return _price_table(cl.as_of(_price_keyed(_ticks(spark, base)), F.lit(cut)))
 
 
 def price_snapshot_diff(spark: SparkSession, base: str, cut: datetime = AUDIT_CUT) -> DataFrame:
     """Symbols inserted, updated or deleted between the table at ``cut`` and the final table."""
-    t = _price_texts(_ticks(spark, base))
-    before = cl.upsert_table(cl.as_of(t, F.lit(cut)), key="symbol")
-    after = cl.upsert_table(t, key="symbol")
+    t = _price_keyed(_ticks(spark, base))
+    before = _price_table(cl.as_of(t, F.lit(cut)))
+    after = _price_table(t)
     return cl.snapshot_diff(before, after, "symbol")
 
 

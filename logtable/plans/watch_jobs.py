@@ -25,8 +25,14 @@ def watch_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def watch_table(records: DataFrame) -> DataFrame:
-    """Latest watched symbol per subscriber; a tombstone removes the subscriber."""
-    return cl.upsert_table(records, key="subscriber", value="symbol")
+    """Latest watched symbol per subscriber; a tombstone removes the subscriber.
+
+    ``symbol`` may still be bytes (decoded after the aggregate) or text.
+    """
+    t = cl.upsert_table(records, key="subscriber", value="symbol")
+    if dict(t.dtypes)["symbol"] == "binary":
+        t = t.withColumn("symbol", record_text("symbol"))
+    return t
 
 
 def enrich_latest(watch: DataFrame, market: DataFrame) -> DataFrame:
@@ -36,9 +42,15 @@ def enrich_latest(watch: DataFrame, market: DataFrame) -> DataFrame:
     return out.select("subscriber", "symbol", "payload", "provider_hit")
 
 
+def _watch_keyed(spark: SparkSession, base: str) -> DataFrame:
+    configure(spark)
+    r = read_table(spark, base, WATCH_TOPIC)
+    return r.select("partition", "offset", record_text("key").alias("subscriber"), F.col("value").alias("symbol"))
+
+
 def market_data_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Per subscriber: latest watched symbol, provider payload and whether the provider knows it."""
-    return enrich_latest(watch_records(spark, base), read_table(spark, base, MARKET_DATA))
+    return enrich_latest(_watch_keyed(spark, base), read_table(spark, base, MARKET_DATA))
 
 
 def async_lookup_enrich(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +62,7 @@ def async_lookup_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 def watch_subscribers_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Current subscribers per watched symbol, and whether the provider knows the symbol."""
-    t = watch_table(watch_records(spark, base))
+    t = watch_table(_watch_keyed(spark, base))
     counts = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("subscribers"))
     known = read_table(spark, base, MARKET_DATA).select(F.col("symbol").alias("_s")).distinct() \
         .withColumn("_k", F.lit(True))
