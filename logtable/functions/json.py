@@ -61,8 +61,12 @@ def with_members(df: DataFrame, text: Column | str, members: Sequence[str],
     projection so the parse and the kinds are computed once per row.
     """
     t = _c(text)
-    parsed = df.withColumn(f"{prefix}_parsed", parse_object(t, members)) \
-               .withColumn(f"{prefix}_ends", t.rlike(_ENDS_AS_OBJECT))
+    # The parse runs as a one-row generator: filters on its output cannot be
+    # pushed below it, so a later filter on a member never inlines (and
+    # repeats) the JSON parse, nor moves it ahead of the scan's spreading.
+    once = F.inline(F.array(F.struct(parse_object(t, members).alias(f"{prefix}_parsed"),
+                                     t.rlike(_ENDS_AS_OBJECT).alias(f"{prefix}_ends"))))
+    parsed = df.select("*", once)
     p = F.col(f"{prefix}_parsed")
     ok = F.coalesce(p.isNotNull() & p[CORRUPT].isNull() & F.col(f"{prefix}_ends"), F.lit(False))
     out = parsed.select("*", ok.alias(f"{prefix}ok"))
