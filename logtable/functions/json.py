@@ -75,28 +75,34 @@ def with_members(df: DataFrame, text: Column | str, members: Sequence[str],
     return out.drop(f"{prefix}_parsed", f"{prefix}_ends")
 
 
+# Variant type names (the head of ``schema_of_variant``) and their JSON kinds;
+# a JSON null is VOID.
+_KINDS = {
+    "STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array",
+    "BIGINT": "number", "INT": "number", "SMALLINT": "number", "TINYINT": "number",
+    "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number",
+}
+def _kind_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+
+
 def json_kind(v: Column) -> Column:
     """JSON kind of a variant: string, number, boolean, null, object or array.
 
-    SQL null for a missing member.
+    SQL null for a missing member. ``v`` is referenced once, so the expression
+    stays small wherever the optimizer substitutes it.
     """
     head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.is_variant_null(v), "null")
-            .when(head == "STRING", "string")
-            .when(head == "BOOLEAN", "boolean")
-            .when(head == "OBJECT", "object")
-            .when(head == "ARRAY", "array")
-            .otherwise("number"))
+    return F.try_element_at(_kind_map(), head)
+
+
+# Integers are stored as BIGINT, or as DECIMAL(p,0) with p >= 19 once they
+# leave the 64-bit range; a shorter DECIMAL(p,0) comes from text like 2.0.
+_INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[2-9][0-9]),0\))$"
 
 
 def _is_integer_literal(v: Column) -> Column:
-    schema = F.schema_of_variant(v)
-    whole_decimal = F.regexp_extract(schema, r"^DECIMAL\((\d+),0\)$", 1)
-    # Integers are stored as BIGINT, or as DECIMAL(p,0) with p >= 19 once they
-    # leave the 64-bit range; a shorter DECIMAL(p,0) comes from text like 2.0.
-    return (schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-            | ((whole_decimal != "") & (whole_decimal.cast("int") >= 19)))
+    return F.schema_of_variant(v).rlike(_INTEGER_TYPES)
 
 
 def number_text(v: Column) -> Column:

@@ -119,10 +119,13 @@ def read_person_state(spark, table: str) -> DataFrame:
     return nested_state.fold_to_maps(entries, keys)
 
 
-def start_rule_matches(messages: DataFrame, rules: DataFrame, target: str, checkpoint: str,
+def start_rule_matches(messages: DataFrame, conditions: DataFrame, target: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Append each (message, rule) match once; matching is stateless per message."""
-    out = alerts.match_rules(messages.select("message_id", "data"), rules).select("message_id", "pref_id")
+    """Append each (message, rule) match once; matching is stateless per message,
+    against the static conditions table."""
+    rules = alerts.rules_from_conditions(conditions)
+    out = alerts.match_rules(messages.select("message_id", "data"), rules, alerts.max_conditions(conditions),
+                             alerts.rules_fit_broadcast(conditions)).select("message_id", "pref_id")
 
     def sink(w):
         return w.format("parquet").outputMode("append").start(target)

@@ -177,8 +177,10 @@ def test_envelopes_alerts_and_rules(spark):
          (5, {"39": None, "150": "0", "20": "0", "143": "LN"}),
          (6, {}), (7, None)],
         "message_id long, data map<string,string>")
-    m = alerts.match_rules(msgs, alerts.rules_from_conditions(conds))
-    assert sorted(r.message_id for r in m.collect()) == [1, 2]
+    for stats in (None, msgs):
+        rules = alerts.rules_from_conditions(conds, stats)
+        m = alerts.match_rules(msgs, rules, alerts.max_conditions(conds))
+        assert sorted(r.message_id for r in m.collect()) == [1, 2]
 
 
 def test_export_formats(spark):
