@@ -140,8 +140,9 @@ def hot_keys_approx(spark: SparkSession, base: str, share: float = HOT_SHARE) ->
     estimate equals the count.
     """
     c = _keyed_counts(spark, base)
+    # One row per topic; adaptive execution broadcasts it once its size is known.
     totals = c.groupBy("topic").agg(F.sum("records").alias("_n"))
-    j = c.join(F.broadcast(totals), "topic")
+    j = c.join(totals, "topic")
     return j.where(F.col("records") >= F.lit(share) * F.col("_n")).select(
         "topic", "key", F.col("records").alias("est_records"))
 

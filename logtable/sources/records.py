@@ -74,10 +74,12 @@ def spread(df: DataFrame) -> DataFrame:
     large input already has more splits than slots and is returned unchanged,
     so this adds no shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's splits
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def distinct_records(df: DataFrame, position: list[str] | None = None) -> DataFrame:
