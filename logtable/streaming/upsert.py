@@ -38,3 +38,15 @@ def compact(spark: SparkSession, path: str, target: str, keys: Sequence[str], or
     """Write the merged contents of the table at ``path`` as a single batch at ``target``."""
     current = read_table(spark, path, keys, order, carry).withColumn(DELETED, F.lit(False))
     write_batch(current, target, 0)
+
+
+def register_view(spark: SparkSession, name: str, path: str, keys: Sequence[str], order: Sequence[str],
+                  carry: Sequence[str]) -> DataFrame:
+    """Make the table's current contents readable as ``name``.
+
+    The view is evaluated when it is queried, so readers see every batch
+    committed so far, also while the stream is running.
+    """
+    view = read_table(spark, path, keys, order, carry)
+    view.createOrReplaceTempView(name)
+    return view
