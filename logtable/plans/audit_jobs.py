@@ -193,9 +193,9 @@ def _json_views(spark: SparkSession, base: str) -> DataFrame:
     r = r.select("topic", "partition", "offset", F.col("value").alias("raw"),
                  record_text("value").alias("value"))
     # Strict JSON; nothing may follow the top-level value but white space.
-    v = F.try_parse_json(F.col("value"))
-    complete = F.col("value").rlike(_JSON_WS_END)
-    return r.withColumn("_v", F.when(complete, v))
+    # Parsed in a one-row generator so filters on the result never repeat the parse.
+    v = F.when(F.col("value").rlike(_JSON_WS_END), F.try_parse_json(F.col("value")))
+    return r.select("*", F.inline(F.array(F.struct(v.alias("_v")))))
 
 
 def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
