@@ -35,11 +35,15 @@ def _ship_package_by_value() -> None:
 
 
 def build_session(app_name: str = "logtable", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, partition_mb: int = 256) -> SparkSession:
     """A session for command-line runs and tests.
 
     On a cluster, master and resources come from spark-submit; only the SQL
-    settings below are added.
+    settings below are added. ``shuffle_partitions`` is the initial count for
+    each exchange: size it to the largest shuffle divided by
+    ``partition_mb`` (for example 40 000 for 10 TB shuffled); adaptive
+    execution then coalesces small partitions towards ``partition_mb`` and
+    splits skewed ones, so one hot key does not become one huge task.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -51,6 +55,9 @@ def build_session(app_name: str = "logtable", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{partition_mb}m")
+               .config("spark.sql.files.maxPartitionBytes", f"{partition_mb}m")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
