@@ -70,3 +70,27 @@ def test_replayed_batch_changes_nothing(spark):
         upsert.write_batch(b, path, batch_id)
     got = {tuple(r) for r in jobs.read_upsert_table(spark, path).collect()}
     assert got == {("b", "2", 0, 2)}
+
+
+def test_flagship_stream_resumes_and_matches_batch(spark):
+    from logtable.__main__ import main
+    from logtable.operators.lookup import lookup_with_default, with_derived_key
+    from logtable.sources.records import record_text
+    from logtable.streaming.jobs import read_rekey_table
+
+    run = tempfile.mkdtemp(prefix="flagship-")
+    inbox, out, ckpt, dpath = (os.path.join(run, d) for d in ("inbox", "out", "ckpt", "dict"))
+    spark.createDataFrame([("seg1", "one"), ("seg3", None)], "lookup_key string, lookup_value string") \
+        .write.parquet(dpath)
+    df = _records(spark)
+    _land(df, inbox, 0, 30, 10)
+    args = ["flagship-stream", "--topic", inbox, "--dictionary", dpath, "--output", out, "--checkpoint", ckpt]
+    assert main(args) == 0
+    _land(df, inbox, 30, 120, 10)
+    assert main(args) == 0
+    got = {tuple(r) for r in read_rekey_table(spark, out).collect()}
+    keyed = df.where("key is not null and value is not null").select(record_text("value").alias("value"))
+    want = lookup_with_default(with_derived_key(keyed, "value", "fieldName").select("derived_key").distinct(),
+                               spark.read.parquet(dpath), "derived_key", "lookup_value")
+    assert got == {tuple(r) for r in want.collect()}
+    assert ("seg1", "one") in got and ("seg3", None) in got and ("", "defaultLookupValue") in got
