@@ -214,3 +214,20 @@ def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
                    amount.alias("amount"), scalar("updatedBy").alias("updated_by"),
                    scalar("note").alias("note"))
     return out.distinct()
+
+
+def key_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """Per key text of the change log: distinct records, deletes, the first and
+    last record (by offset, then partition), and whether the key is live (its
+    last record holds a value). Aggregates only, so a hot key is combined
+    map-side like any other."""
+    r = _records(spark, base).where(F.col("key").isNotNull()).select(
+        "partition", "offset", record_text("key").alias("key"), F.col("value").isNull().alias("tomb")).distinct()
+    g = r.groupBy("key").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("tomb").cast("bigint")).alias("deletes"),
+        F.min(F.struct("offset", "partition")).alias("_first"),
+        F.max(F.struct("offset", "partition", "tomb")).alias("_last"))
+    return g.select("key", "records", "deletes",
+                    F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
+                    F.col("_last.partition").alias("last_partition"), F.col("_last.offset").alias("last_offset"),
+                    (~F.col("_last.tomb")).alias("live"))

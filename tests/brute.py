@@ -729,3 +729,16 @@ def lookup_key_conflicts(base):
     for r in rows(base, "lookup_entries"):
         g[unicodedata.normalize("NFC", r["lookup_key"].strip().lower())].append(r["lookup_key"])
     return {(k, len(v), tuple(sorted(v, key=lambda s: s.encode("utf-8")))) for k, v in g.items() if len(v) >= 2}
+
+
+def key_lifecycle(base):
+    g = defaultdict(list)
+    for r in distinct_records(base, "change_records"):
+        if r["key"] is not None:
+            g[text(r["key"])].append(r)
+    out = set()
+    for k, rs in g.items():
+        rs.sort(key=arrival)
+        out.add((k, len(rs), sum(r["value"] is None for r in rs), rs[0]["partition"], rs[0]["offset"],
+                 rs[-1]["partition"], rs[-1]["offset"], rs[-1]["value"] is not None))
+    return out
