@@ -59,11 +59,6 @@ def rekey_lookup_latest(spark: SparkSession, base: str) -> DataFrame:
     return rekey_lookup(_parsed_records(spark, base), read_table(spark, base, LOOKUP_TABLE))
 
 
-def _texts(df: DataFrame) -> DataFrame:
-    return df.select("partition", "offset", record_text("key").alias("key"),
-                     record_text("value").alias("value"))
-
-
 def _keyed(df: DataFrame) -> DataFrame:
     """Key as text (keys compare as text), value still as bytes: jobs that keep
     one record per key decode only the winners' values."""

@@ -22,7 +22,6 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-POSITION = ["topic", "partition", "offset"]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -80,18 +79,3 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan's splits
         return df
     return df.repartition(slots) if splits < slots else df
-
-
-def distinct_records(df: DataFrame, position: list[str] | None = None) -> DataFrame:
-    """One row per record position.
-
-    Copies of a record are identical, so a plain ``distinct`` over the
-    projected columns (which include the position) keeps exactly one row per
-    position; it runs as a hash aggregate with map-side combining, and
-    callers project to narrow columns first so the shuffle carries little.
-    """
-    pos = position or [c for c in POSITION if c in df.columns]
-    missing = [c for c in pos if c not in df.columns]
-    if missing:
-        raise ValueError(f"position columns missing: {missing}")
-    return df.distinct()
