@@ -54,3 +54,26 @@ def late_records(records: DataFrame, ts: str = "timestamp", block: int = DEFAULT
     late = j.withColumn("_m", m).where(F.col("_m").isNotNull() & (F.col(ts) < F.col("_m")))
     return late.select(*STREAM, "offset", ts,
                        (F.unix_micros(F.col("_m")) - F.unix_micros(F.col(ts))).alias("lateness_us"))
+
+
+def previous_in_key(records: DataFrame, key: str, carry: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``prev_<carry>``: ``carry`` of the record that arrived just before,
+    within the same ``key`` (arrival is (offset, partition)).
+
+    Each key's records are windowed per block of offsets; the first record
+    of a block takes the last record of the key's nearest earlier block from
+    a small per-(key, block) summary. A key holding a large share of the log
+    is thus spread over as many tasks as it has blocks.
+    """
+    r = records.withColumn("_blk", F.floor(F.col("offset") / F.lit(block)))
+    w = Window.partitionBy(key, "_blk").orderBy("offset", "partition")
+    r = r.withColumn("_prev", F.lag(carry).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    last = r.groupBy(key, "_blk").agg(F.max(F.struct("offset", "partition", carry)).alias("_last"))
+    sw = Window.partitionBy(key).orderBy("_blk")
+    carried = last.select(key, "_blk", F.lag(F.col("_last")[carry]).over(sw).alias("_carried"),
+                          F.lag(F.col("_last")).over(sw).isNotNull().alias("_has_prev"))
+    j = r.join(carried, [key, "_blk"])
+    prev = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_prev"))
+    has_prev = F.when(F.col("_first"), F.col("_has_prev")).otherwise(F.lit(True))
+    return j.withColumn(f"prev_{carry}", prev).withColumn("has_prev", has_prev) \
+        .drop("_blk", "_prev", "_first", "_carried", "_has_prev")

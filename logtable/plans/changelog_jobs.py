@@ -226,3 +226,15 @@ def key_lifecycle(spark: SparkSession, base: str) -> DataFrame:
                     F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
                     F.col("_last.partition").alias("last_partition"), F.col("_last.offset").alias("last_offset"),
                     (~F.col("_last.tomb")).alias("live"))
+
+
+def key_recreations(spark: SparkSession, base: str, block: int | None = None) -> DataFrame:
+    """Keys set again after being deleted: per key text, how many records with
+    a value directly follow a tombstone of the same key in arrival order."""
+    from logtable.operators import sequences
+
+    r = _records(spark, base).where(F.col("key").isNotNull()).select(
+        "partition", "offset", record_text("key").alias("key"), F.col("value").isNull().alias("tomb")).distinct()
+    p = sequences.previous_in_key(r, "key", "tomb", block or sequences.DEFAULT_BLOCK)
+    again = p.where(~F.col("tomb") & F.col("has_prev") & F.col("prev_tomb"))
+    return again.groupBy("key").agg(F.count(F.lit(1)).alias("recreations"))

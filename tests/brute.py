@@ -742,3 +742,17 @@ def key_lifecycle(base):
         out.add((k, len(rs), sum(r["value"] is None for r in rs), rs[0]["partition"], rs[0]["offset"],
                  rs[-1]["partition"], rs[-1]["offset"], rs[-1]["value"] is not None))
     return out
+
+
+def key_recreations(base):
+    g = defaultdict(list)
+    for r in distinct_records(base, "change_records"):
+        if r["key"] is not None:
+            g[text(r["key"])].append(r)
+    out = set()
+    for k, rs in g.items():
+        rs.sort(key=arrival)
+        n = sum(1 for a, b in zip(rs, rs[1:]) if a["value"] is None and b["value"] is not None)
+        if n:
+            out.add((k, n))
+    return out
