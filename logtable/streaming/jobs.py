@@ -4,8 +4,9 @@ Every job takes a streaming DataFrame from :mod:`logtable.streaming.sources`
 and a checkpoint folder; restarting with the same checkpoint resumes where
 the last committed micro-batch ended. Stateful jobs keep one aggregate per
 key in the state store and pass each batch's changed keys, deletes
-included, to an upsert table (:mod:`logtable.streaming.upsert`), which is
-idempotent when a batch is replayed after a failure.
+included, to an upsert table (:mod:`logtable.streaming.upsert`), whose
+contents do not change when a batch is replayed after a failure. Topic
+outputs written per batch are at-least-once, as with any Kafka producer.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def start_market_enrichment(watch: DataFrame, market: DataFrame, table: str, top
             msgs = batch.select(F.col("subscriber").alias("key"),
                                 F.when(~F.col(upsert.DELETED), F.to_json(F.struct(
                                     "symbol", "payload", "provider_hit"))).alias("value"))
-            msgs.write.mode("overwrite").parquet(f"{topic.rstrip('/')}/batch_id={int(batch_id)}")
+            msgs.write.mode("append").parquet(f"{topic.rstrip('/')}/batch_id={int(batch_id)}")
         finally:
             batch.unpersist()
 

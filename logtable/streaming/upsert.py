@@ -1,11 +1,12 @@
 """Upsert tables on plain Parquet, fed by micro-batches.
 
-Each micro-batch writes its changed rows (deletes as rows flagged
-``deleted``) to its own folder ``batch_id=<n>``, replacing that folder if the
-batch is replayed, so a replay never doubles anything. Reading the table
-takes, per key, the newest row by the table's order columns and drops
-deletes. Compaction writes the merged contents to a new location and never
-touches files that readers may be scanning.
+Each micro-batch appends its changed rows (deletes as rows flagged
+``deleted``) under its own folder ``batch_id=<n>``. Reading the table takes,
+per key, the newest row by the table's order columns and drops deletes, so a
+batch replayed after a failure, which appends the same rows again, changes
+nothing; no file is ever removed or overwritten. Compaction writes the merged
+contents to a new location and never touches files that readers may be
+scanning.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ DELETED = "deleted"
 
 
 def write_batch(updates: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's changed rows; idempotent per ``batch_id``."""
-    updates.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    """Store one micro-batch's changed rows; replaying a batch is harmless."""
+    updates.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_table(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
