@@ -94,3 +94,31 @@ def test_flagship_stream_resumes_and_matches_batch(spark):
                                spark.read.parquet(dpath), "derived_key", "lookup_value")
     assert got == {tuple(r) for r in want.collect()}
     assert ("seg1", "one") in got and ("seg3", None) in got and ("", "defaultLookupValue") in got
+
+
+def test_price_bars_stream_matches_batch_for_closed_hours(spark):
+    from logtable.operators.prices import hourly_bars, with_tick_price
+    from logtable.sources.records import record_text
+
+    t0 = dt.datetime(2026, 11, 2)
+    rows = []
+    for off in range(90):
+        sym = ("S%d" % (off % 3)).encode()
+        price = '{"symbol": "S", "price": "%d.25"}' % (10 + off % 7)
+        rows.append(("px", 0, off, t0 + dt.timedelta(minutes=20 * off), 0, sym, price.encode()))
+    rows.append(("px", 0, 90, t0 + dt.timedelta(minutes=20 * 90), 0, b"S0", b'{"price": "n/a"}'))
+    df = spark.createDataFrame(rows, RECORD_SCHEMA)
+    run = tempfile.mkdtemp(prefix="bars-")
+    inbox, out, ckpt = (os.path.join(run, d) for d in ("inbox", "out", "ckpt"))
+    _land(df, inbox, 0, 100, 15)
+    q = jobs.start_price_bars(read_topic_stream(spark, inbox, max_files_per_trigger=1), out, ckpt, lateness="0 seconds")
+    q.awaitTermination()
+    got = {(r.symbol, r.hour): tuple(r) for r in spark.read.parquet(out).collect()}
+    ticks = with_tick_price(df.select("partition", "offset", "timestamp", record_text("key").alias("symbol"),
+                                      record_text("value").alias("value"))).where("price is not null")
+    want = {(r.symbol, r.hour): tuple(r) for r in hourly_bars(ticks).collect()}
+    watermark = t0 + dt.timedelta(minutes=20 * 89)
+    closed = {k for k in want if k[1] + dt.timedelta(hours=1) <= watermark}
+    assert closed and closed <= set(got)
+    for k, bar in got.items():
+        assert bar == want[k]
