@@ -178,25 +178,24 @@ def source_key_moves(spark: SparkSession, base: str, field: str = KEY_FIELD) ->
 LISTENER_FIELDS = ["fieldName", "op", "amount", "updatedBy", "note"]
 
 
-def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
-    """Change records decoded against a declared schema.
-
-    ``ok`` rows carry the fields; ``rejected`` rows are empty or non-JSON
-    text, truncated, single-quoted, top-level arrays, or have an object or
-    array in a declared member (or a non-number amount); ``tombstone`` rows
-    have no value. Non-string scalars keep their JSON text.
-    """
+def _listener_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Per captured row: position, status, the decoded fields of ``ok`` rows,
+    and for rejected rows the reason."""
     r = _parsed_records(spark, base).select("partition", "offset", record_text("value").alias("value"))
     j = with_members(r, "value", LISTENER_FIELDS)
 
     def kind(name):
         return F.col(f"j_{name}_kind")
 
-    ok = F.col("j_ok") & (kind("amount").isNull() | kind("amount").isin("null", "number"))
-    for f in ("fieldName", "op", "updatedBy", "note"):
-        ok = ok & (kind(f).isNull() | kind(f).isin("null", "string", "number", "boolean"))
-    status = F.when(F.col("value").isNull(), "tombstone").when(ok, "ok").otherwise("rejected")
-    s = j.withColumn("status", status)
+    scalars = ("fieldName", "op", "updatedBy", "note")
+    error = F.when(~F.col("j_ok"), F.lit("not one complete strict JSON object"))
+    for f in scalars:
+        error = error.when(kind(f).isin("object", "array"), F.concat(F.lit(f"member {f} is an "), kind(f)))
+    error = error.when(kind("amount").isNotNull() & ~kind("amount").isin("null", "number"),
+                       F.lit("member amount is not a number"))
+    s = j.withColumn("error", F.when(F.col("value").isNotNull(), error))
+    status = F.when(F.col("value").isNull(), "tombstone").when(F.col("error").isNull(), "ok").otherwise("rejected")
+    s = s.withColumn("status", status)
     is_ok = F.col("status") == "ok"
 
     def scalar(name):
@@ -204,11 +203,28 @@ def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
         return F.when(is_ok & (kind(name) != "null"), text)
 
     amount = F.when(is_ok & (kind("amount") == "number"), F.variant_get(F.col("j_amount"), "$", "double"))
-    out = s.select("partition", "offset", "status",
-                   scalar("fieldName").alias("field_name"), scalar("op").alias("op"),
-                   amount.alias("amount"), scalar("updatedBy").alias("updated_by"),
-                   scalar("note").alias("note"))
-    return out.distinct()
+    return s.select("partition", "offset", "status",
+                    scalar("fieldName").alias("field_name"), scalar("op").alias("op"),
+                    amount.alias("amount"), scalar("updatedBy").alias("updated_by"),
+                    scalar("note").alias("note"), "error")
+
+
+def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
+    """Change records decoded against a declared schema.
+
+    ``ok`` rows carry the fields; ``rejected`` rows are empty or non-JSON
+    text, truncated, single-quoted, top-level arrays, or have an object or
+    array in a declared member (or a non-number amount); ``tombstone`` rows
+    have no value. Non-string scalars keep their JSON text.
+    """
+    return _listener_rows(spark, base).drop("error").distinct()
+
+
+def listener_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records with their raw key and value bytes and the reason."""
+    bad = _listener_rows(spark, base).where(F.col("status") == "rejected").select("partition", "offset", "error")
+    raw = _records(spark, base).select("partition", "offset", "key", "value")
+    return bad.join(raw, ["partition", "offset"]).distinct()
 
 
 def key_lifecycle(spark: SparkSession, base: str) -> DataFrame:

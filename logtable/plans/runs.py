@@ -24,10 +24,7 @@ def run_tolerant_listener(spark: SparkSession, base: str, accepted: str, rejecte
     error text, to a quarantine table. Bad records never stop the job."""
     rows = changelog_jobs.tolerant_json_listener(spark, base)
     save_table(rows.where(F.col("status") == "ok").drop("status"), accepted)
-    raw = read_table(spark, base, "change_records").select("partition", "offset", "key", "value").distinct()
-    bad = rows.where(F.col("status") == "rejected").select("partition", "offset").join(raw, ["partition", "offset"])
-    error = F.lit("value is not a strict JSON object with scalar members and a numeric amount")
-    save_table(bad.withColumn("error", error), rejected)
+    save_table(changelog_jobs.listener_rejects(spark, base), rejected)
 
 
 def run_handler_dispatch(spark: SparkSession, base: str, handler: Callable[[int, int, str], None],
