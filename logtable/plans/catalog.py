@@ -22,3 +22,33 @@ def batch_jobs() -> dict:
                     and name not in _HELPERS and name[0].islower()):
                 jobs[name.removesuffix("_job")] = fn
     return jobs
+
+
+INPUT_TABLES = ("change_records", "price_ticks", "quote_feed", "watch_updates", "envelopes",
+                "text_messages", "tag_messages", "person_updates", "map_messages", "lookup_entries",
+                "market_data", "alert_conditions")
+
+
+def register_views(spark, base: str, jobs: list[str] | None = None) -> list[str]:
+    """Register the input tables under ``base`` and the batch jobs as temporary
+    views, so they can be queried with Spark SQL by name. Views are lazy:
+    a job runs only when a query reads its view. Jobs that write outputs
+    (``publish_audit``, ``broker_topic_publish``) are left out unless named.
+    Returns the registered names."""
+    from pyspark.errors import AnalysisException
+
+    from logtable.sources.records import read_table
+
+    names = []
+    for t in INPUT_TABLES:
+        try:
+            read_table(spark, base, t).createOrReplaceTempView(t)
+        except AnalysisException:  # a table this folder does not hold
+            continue
+        names.append(t)
+    side_effects = {"publish_audit", "broker_topic_publish", "message_handler_dispatch"}
+    for name, fn in batch_jobs().items():
+        if (jobs is None and name not in side_effects) or (jobs is not None and name in jobs):
+            fn(spark, base).createOrReplaceTempView(name)
+            names.append(name)
+    return names

@@ -44,3 +44,17 @@ def test_named_tables_and_cli(spark, data_root):
     assert "destination_type" in spark.read.parquet(f"{d}/notes").columns
     assert main(["run", "changelog_table", "--base", base, "--out", f"{d}/cli"]) == 0
     assert spark.read.parquet(f"{d}/cli").count() > 0
+
+
+def test_jobs_are_queryable_with_sql(spark, data_root):
+    from logtable.plans.catalog import register_views
+
+    base = os.path.join(data_root, "sf0.001")
+    names = register_views(spark, base, jobs=["changelog_table", "rekey_lookup_latest"])
+    assert {"change_records", "changelog_table", "rekey_lookup_latest"} <= set(names)
+    n = spark.sql("""
+        SELECT count(*) FROM changelog_table t
+        JOIN (SELECT DISTINCT partition, offset FROM change_records) r USING (partition, offset)
+    """).first()[0]
+    assert n == spark.table("changelog_table").count()
+    assert spark.sql("SELECT count(*) FROM rekey_lookup_latest WHERE derived_key = ''").first()[0] == 1
