@@ -38,16 +38,23 @@ def read_capture(spark: SparkSession, path: str, fmt: str = "parquet",
     ``subscribe``). Nothing is filtered or deduplicated.
     """
     if fmt == "kafka":
+        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **(options or {})}
         reader = spark.read.format("kafka")
-        for k, v in (options or {}).items():
+        for k, v in opts.items():
             reader = reader.option(k, v)
-        return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
+        return from_kafka(reader.load())
     reader = spark.read.schema(RECORD_SCHEMA).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)
 
 
+def from_kafka(df: DataFrame) -> DataFrame:
+    """Spark's Kafka source columns in the record schema's names and order."""
+    return df.select("topic", "partition", "offset", "timestamp",
+                     F.col("timestampType").alias("timestamp_type"), "key", "value")
+
+
 def record_text(col: Column | str) -> Column:
     """Bytes read as UTF-8, each invalid sequence replaced by U+FFFD; null stays null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logtable.session import configure
-from logtable.sources.records import RECORD_SCHEMA
+from logtable.sources.records import RECORD_SCHEMA, from_kafka
 
 
 def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -26,7 +26,7 @@ def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         r = spark.readStream.format("kafka")
         for k, v in (options or {}).items():
             r = r.option(k, v)
-        return r.load().select(*[f.name for f in RECORD_SCHEMA.fields])
+        return from_kafka(r.load())
     r = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -122,3 +122,15 @@ def test_price_bars_stream_matches_batch_for_closed_hours(spark):
     assert closed and closed <= set(got)
     for k, bar in got.items():
         assert bar == want[k]
+
+
+def test_kafka_columns_map_to_the_record_schema(spark):
+    from logtable.sources.records import from_kafka
+
+    # Columns as Spark's Kafka source delivers them (no broker involved).
+    k = spark.createDataFrame([(b"k", b"v", "t", 3, 7, dt.datetime(2026, 11, 2), 0)],
+                              "key binary, value binary, topic string, partition int, offset long, "
+                              "timestamp timestamp, timestampType int")
+    out = from_kafka(k)
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in RECORD_SCHEMA.fields]
+    assert tuple(out.first()) == ("t", 3, 7, dt.datetime(2026, 11, 2), 0, b"k", b"v")
