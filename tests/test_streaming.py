@@ -134,3 +134,18 @@ def test_kafka_columns_map_to_the_record_schema(spark):
     out = from_kafka(k)
     assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in RECORD_SCHEMA.fields]
     assert tuple(out.first()) == ("t", 3, 7, dt.datetime(2026, 11, 2), 0, b"k", b"v")
+
+
+def test_upsert_stream_and_compaction_from_the_command_line(spark):
+    from logtable.__main__ import main
+
+    run = tempfile.mkdtemp(prefix="cli-upsert-")
+    inbox, out, ckpt, compacted = (os.path.join(run, d) for d in ("inbox", "out", "ckpt", "compacted"))
+    df = _records(spark)
+    _land(df, inbox, 0, 120, 40)
+    assert main(["upsert-stream", "--topic", inbox, "--output", out, "--checkpoint", ckpt]) == 0
+    assert main(["compact", "--table", out, "--target", compacted]) == 0
+    live = {tuple(r) for r in jobs.read_upsert_table(spark, out).collect()}
+    assert live == {tuple(r) for r in jobs.read_upsert_table(spark, compacted).collect()}
+    assert live == {tuple(r) for r in changelog.upsert_table(decode_records(df))
+                    .select("key", "value", "partition", "offset").collect()}
