@@ -149,3 +149,38 @@ def test_upsert_stream_and_compaction_from_the_command_line(spark):
     assert live == {tuple(r) for r in jobs.read_upsert_table(spark, compacted).collect()}
     assert live == {tuple(r) for r in changelog.upsert_table(decode_records(df))
                     .select("key", "value", "partition", "offset").collect()}
+
+
+def _forget_last_commit(ckpt):
+    """Make the next start re-run the last micro-batch, as after a crash
+    between writing the batch and committing it (files of this test only)."""
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+    return last
+
+
+def test_replayed_micro_batch_changes_neither_table_nor_relay(spark):
+    run = tempfile.mkdtemp(prefix="replay-")
+    inbox = os.path.join(run, "inbox")
+    df = _records(spark)
+    _land(df, inbox, 0, 120, 30)
+    starts = {
+        "table": lambda s: jobs.start_upsert_table(s, os.path.join(run, "table"), os.path.join(run, "c1")),
+        "relay": lambda s: jobs.start_relay(s, os.path.join(run, "relay"), os.path.join(run, "c2")),
+    }
+    for name, start in starts.items():
+        q = start(read_topic_stream(spark, inbox, max_files_per_trigger=1))
+        q.awaitTermination()
+        replayed = _forget_last_commit(os.path.join(run, "c1" if name == "table" else "c2"))
+        q = start(read_topic_stream(spark, inbox, max_files_per_trigger=1))
+        q.awaitTermination()
+        assert replayed in [p["batchId"] for p in q.recentProgress]
+    table = {tuple(r) for r in jobs.read_upsert_table(spark, os.path.join(run, "table")).collect()}
+    want = changelog.upsert_table(decode_records(df)).select("key", "value", "partition", "offset")
+    assert table == {tuple(r) for r in want.collect()}
+    relay = sorted((r.partition, r.offset) for r in spark.read.parquet(os.path.join(run, "relay")).collect())
+    assert relay == sorted((r.partition, r.offset) for r in df.collect())
