@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtable.functions.json import scalar_text, with_members
 from logtable.functions.text import escape_quotes
 from logtable.operators import changelog as cl
+from logtable.operators import listener
 from logtable.operators.lookup import lookup_with_default, sized_broadcast, with_derived_key
 from logtable.session import configure
 from logtable.sources.records import read_table, record_text, spread
@@ -175,40 +175,6 @@ def source_key_moves(spark: SparkSession, base: str, field: str = KEY_FIELD) ->
             .select("source_key", "derived_keys", F.col("_last.derived_key").alias("last_derived_key")))
 
 
-LISTENER_FIELDS = ["fieldName", "op", "amount", "updatedBy", "note"]
-
-
-def _listener_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Per captured row: position, status, the decoded fields of ``ok`` rows,
-    and for rejected rows the reason."""
-    r = _parsed_records(spark, base).select("partition", "offset", record_text("value").alias("value"))
-    j = with_members(r, "value", LISTENER_FIELDS)
-
-    def kind(name):
-        return F.col(f"j_{name}_kind")
-
-    scalars = ("fieldName", "op", "updatedBy", "note")
-    error = F.when(~F.col("j_ok"), F.lit("not one complete strict JSON object"))
-    for f in scalars:
-        error = error.when(kind(f).isin("object", "array"), F.concat(F.lit(f"member {f} is an "), kind(f)))
-    error = error.when(kind("amount").isNotNull() & ~kind("amount").isin("null", "number"),
-                       F.lit("member amount is not a number"))
-    s = j.withColumn("error", F.when(F.col("value").isNotNull(), error))
-    status = F.when(F.col("value").isNull(), "tombstone").when(F.col("error").isNull(), "ok").otherwise("rejected")
-    s = s.withColumn("status", status)
-    is_ok = F.col("status") == "ok"
-
-    def scalar(name):
-        text = scalar_text(F.col(f"j_{name}"), kind(name), missing=None)
-        return F.when(is_ok & (kind(name) != "null"), text)
-
-    amount = F.when(is_ok & (kind("amount") == "number"), F.variant_get(F.col("j_amount"), "$", "double"))
-    return s.select("partition", "offset", "status",
-                    scalar("fieldName").alias("field_name"), scalar("op").alias("op"),
-                    amount.alias("amount"), scalar("updatedBy").alias("updated_by"),
-                    scalar("note").alias("note"), "error")
-
-
 def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
     """Change records decoded against a declared schema.
 
@@ -217,14 +183,14 @@ def tolerant_json_listener(spark: SparkSession, base: str) -> DataFrame:
     array in a declared member (or a non-number amount); ``tombstone`` rows
     have no value. Non-string scalars keep their JSON text.
     """
-    return _listener_rows(spark, base).drop("error").distinct()
+    rows = listener.listener_rows(_parsed_records(spark, base))
+    return rows.select("partition", "offset", "status", "field_name", "op", "amount", "updated_by",
+                       "note").distinct()
 
 
 def listener_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected records with their raw key and value bytes and the reason."""
-    bad = _listener_rows(spark, base).where(F.col("status") == "rejected").select("partition", "offset", "error")
-    raw = _records(spark, base).select("partition", "offset", "key", "value")
-    return bad.join(raw, ["partition", "offset"]).distinct()
+    return listener.rejected(listener.listener_rows(_parsed_records(spark, base))).distinct()
 
 
 def key_lifecycle(spark: SparkSession, base: str) -> DataFrame:

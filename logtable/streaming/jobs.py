@@ -227,3 +227,48 @@ def run_rekey_lookup_stream(spark, topic: str, dictionary: str | DataFrame, fiel
     def sink(w):
         return w.outputMode("update").foreachBatch(each_batch).start()
     return _start(state, checkpoint, "rekey_lookup", trigger, sink)
+
+
+def start_tolerant_listener(records: DataFrame, accepted_path: str, rejected_path: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Consume JSON change records against the declared schema, past bad ones.
+
+    Each micro-batch adds its accepted rows to one table and its rejected
+    records (raw bytes and the reason) to a quarantine table, both keyed by
+    record position: copies and replayed batches add nothing.
+    """
+    from logtable.operators import listener
+    from logtable.sinks.tables import merge_new_positions
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = listener.listener_rows(batch).persist()
+        try:
+            merge_new_positions(listener.accepted(rows), accepted_path, ("partition", "offset"))
+            merge_new_positions(listener.rejected(rows), rejected_path, ("partition", "offset"))
+        finally:
+            rows.unpersist()
+
+    def sink(w):
+        return w.foreachBatch(each_batch).start()
+    return _start(records, checkpoint, "tolerant_listener", trigger, sink)
+
+
+def start_handler_dispatch(records: DataFrame, handler, receipts_path: str, checkpoint: str,
+                           max_concurrency: int = 4, trigger: dict | None = None) -> StreamingQuery:
+    """Hand every record with a value to ``handler(partition, offset, message)``
+    on the executors and keep one receipt per record position. A handler
+    failure fails the batch, which is retried from the checkpoint."""
+    from logtable.sinks.handlers import dispatch_to_handler
+    from logtable.sinks.tables import merge_new_positions
+
+    msgs = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", record_text("value").alias("message"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        done = dispatch_to_handler(batch.dropDuplicates(["partition", "offset"]), handler,
+                                   max_concurrency=max_concurrency)
+        merge_new_positions(done, receipts_path, ("partition", "offset"))
+
+    def sink(w):
+        return w.foreachBatch(each_batch).start()
+    return _start(msgs, checkpoint, "handler_dispatch", trigger, sink)

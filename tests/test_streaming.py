@@ -184,3 +184,28 @@ def test_replayed_micro_batch_changes_neither_table_nor_relay(spark):
     assert table == {tuple(r) for r in want.collect()}
     relay = sorted((r.partition, r.offset) for r in spark.read.parquet(os.path.join(run, "relay")).collect())
     assert relay == sorted((r.partition, r.offset) for r in df.collect())
+
+
+def test_listener_and_handler_streams_match_batch(spark):
+    from logtable.operators import listener
+
+    run = tempfile.mkdtemp(prefix="listener-")
+    inbox = os.path.join(run, "inbox")
+    df = _records(spark)
+    _land(df, inbox, 0, 60, 20)
+    for wave in range(2):
+        q = jobs.start_tolerant_listener(read_topic_stream(spark, inbox, max_files_per_trigger=1),
+                                         os.path.join(run, "ok"), os.path.join(run, "bad"), os.path.join(run, "c1"))
+        q.awaitTermination()
+        q = jobs.start_handler_dispatch(read_topic_stream(spark, inbox, max_files_per_trigger=1),
+                                        lambda p, o, m: None, os.path.join(run, "receipts"), os.path.join(run, "c2"))
+        q.awaitTermination()
+        if wave == 0:
+            _land(df, inbox, 60, 120, 20)
+    rows = listener.listener_rows(df)
+    for path, want in (("ok", listener.accepted(rows)), ("bad", listener.rejected(rows))):
+        got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(run, path)).collect())
+        assert got == sorted(tuple(r) for r in want.distinct().collect())
+    receipts = spark.read.parquet(os.path.join(run, "receipts"))
+    assert receipts.count() == df.where("value is not null").select("partition", "offset").distinct().count()
+    assert spark.read.parquet(os.path.join(run, "bad")).where("value is null").count() == 0
