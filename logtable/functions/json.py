@@ -105,11 +105,30 @@ def _is_integer_literal(v: Column) -> Column:
     return F.schema_of_variant(v).rlike(_INTEGER_TYPES)
 
 
+def plain_decimal(text: Column) -> Column:
+    """A double's shortest text (as Spark casts it) without an exponent:
+    ``1.0E7`` -> ``10000000.0``, ``1.25E-5`` -> ``0.0000125``; other texts,
+    including NaN and Infinity, are unchanged."""
+    sci = text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    lead = F.regexp_extract(text, r"^-?([0-9])\.", 1)
+    frac = F.regexp_extract(text, r"\.([0-9]+)E", 1)
+    digits = F.concat(lead, F.when(frac == "0", F.lit("")).otherwise(frac))
+    exp = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    n = F.length(digits)
+    point = exp + F.lit(1)  # digits before the decimal point
+    big = F.when(n <= point, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))).otherwise(
+        F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n - point)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    return F.when(sci, F.concat(sign, F.when(exp >= 0, big).otherwise(small))).otherwise(text)
+
+
 def number_text(v: Column) -> Column:
     """Text of a JSON number: digits for an integer; otherwise the shortest
-    decimal of the double, with a fractional digit (1.50 -> 1.5, 1e3 -> 1000.0)."""
+    decimal of the double, with a fractional digit (1.50 -> 1.5, 1e3 -> 1000.0,
+    1e7 -> 10000000.0)."""
     return F.when(_is_integer_literal(v), v.cast("string")).otherwise(
-        F.variant_get(v, "$", "double").cast("string"))
+        plain_decimal(F.variant_get(v, "$", "double").cast("string")))
 
 
 def scalar_text(v: Column, kind: Column, missing: str | None = "",

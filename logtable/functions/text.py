@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logtable.functions.json import plain_decimal
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -46,7 +48,7 @@ def cents_text(price: Column | str) -> Column:
     """
     x = _c(price)
     rounded = F.floor(x * F.lit(100.0) + F.lit(0.5)).cast("double") / F.lit(100.0)
-    return rounded.cast("string")
+    return plain_decimal(rounded.cast("string"))
 
 
 def price_message(symbol: Column | str, price: Column | str) -> Column:

@@ -211,3 +211,11 @@ def test_gaps_and_lateness_cross_block_boundaries(spark):
         assert gaps == {(3, 4, 2), (7, 8, 2), (12, 19, 8)}
         late = {(r.offset, r.lateness_us) for r in sequences.late_records(df, block=block).collect()}
         assert late == {(2, 5_000_000), (6, 13_000_000), (11, 30_000_000), (21, 1_000_000)}
+
+
+def test_large_and_small_numbers_print_as_plain_decimals(spark):
+    df = spark.createDataFrame([('{"f":1e7}',), ('{"f":-2.5E-5}',), ('{"f":12345678901}',)], "value string")
+    got = [r.derived_key for r in with_derived_key(df, "value", "f").collect()]
+    assert got == ["10000000.0", "-0.000025", "12345678901"]
+    px = spark.createDataFrame([(12345678.904,)], "p double")
+    assert px.select(price_message(F.lit("X"), F.col("p"))).first()[0] == '{"symbol": "X", "price": "12345678.9"}'
