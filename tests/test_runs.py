@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtable.__main__ import main
@@ -58,3 +59,29 @@ def test_jobs_are_queryable_with_sql(spark, data_root):
     """).first()[0]
     assert n == spark.table("changelog_table").count()
     assert spark.sql("SELECT count(*) FROM rekey_lookup_latest WHERE derived_key = ''").first()[0] == 1
+
+
+def test_every_runner_writes_its_outputs(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    d = tempfile.mkdtemp(prefix="runners-")
+    receipts = runs.run_handler_dispatch(spark, base, lambda p, o, m: None, f"{d}/receipts")
+    assert receipts.columns == ["partition", "offset", "message"] and receipts.count() > 0
+    runs.run_enrichment(spark, base, f"{d}/enriched", f"{d}/quarantine")
+    assert spark.read.parquet(f"{d}/quarantine").where("error is null").count() == 0
+    with pytest.raises(Exception, match="No enricher found"):
+        runs.run_enrichment(spark, base, f"{d}/enriched-strict")
+    runs.run_envelope_split(spark, base, f"{d}/alerts", f"{d}/orders")
+    assert spark.table("alerts").count() > 0 and spark.table("orders").count() > 0
+    assert runs.run_person_state(spark, base, f"{d}/persons").count() > 0
+    for fn, name in ((runs.run_nested_export, "nested"), (runs.run_price_messages, "ticks"),
+                     (runs.run_price_changelog, "pricelog"), (runs.run_table_to_changelog, "changes")):
+        fn(spark, base, f"{d}/{name}")
+        assert spark.read.parquet(f"{d}/{name}").columns == ["key", "value"]
+    assert runs.run_compaction(spark, base, f"{d}/compacted").count() > 0
+    runs.run_peek_relay(spark, base, f"{d}/relay", f"{d}/trace")
+    assert spark.read.parquet(f"{d}/relay").count() == spark.read.parquet(f"{d}/trace").count()
+    q = runs.run_quarantine(spark, base, f"{d}/bad")
+    assert "raw_value" in q.columns and q.count() > 0
+    t = runs.run_market_enrichment(spark, base, f"{d}/market", f"{d}/market-topic")
+    assert spark.read.parquet(f"{d}/market-topic").count() == t.count()
+    assert runs.run_topic_ingest(spark, base, f"{d}/ingest").count() == read_table(spark, base, "change_records").count()
