@@ -21,9 +21,11 @@ DEFAULT_MD_SYMBOL = "DefaultMDSymbol"
 AUDIT_CUT = datetime(2026, 11, 5, 0, 0, 0, tzinfo=timezone.utc)
 
 
-def _ticks(spark: SparkSession, base: str, table: str = PRICE_TOPIC) -> DataFrame:
+def _ticks(spark: SparkSession, base: str, table: str = PRICE_TOPIC, parse: bool = False) -> DataFrame:
+    """The topic's records; jobs that parse every payload get them spread over all task slots."""
     configure(spark)
-    return spread(read_table(spark, base, table))
+    r = read_table(spark, base, table)
+    return spread(r) if parse else r
 
 
 def _price_texts(df: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def price_changelog(spark: SparkSession, base: str) -> DataFrame:
 
 def price_tick_messages(spark: SparkSession, base: str) -> DataFrame:
     """Outbound ``{"symbol": ..., "price": ...}`` messages with prices rounded to cents."""
-    t = _price_texts(_ticks(spark, base)).where(F.col("symbol").isNotNull() & F.col("value").isNotNull())
+    t = _price_texts(_ticks(spark, base, parse=True)).where(F.col("symbol").isNotNull() & F.col("value").isNotNull())
     p = with_tick_price(t.drop("timestamp")).where(F.col("price").isNotNull())
     return p.select("partition", "offset", "symbol",
                     price_message(F.col("symbol"), F.col("price")).alias("message")).distinct()
@@ -67,15 +69,28 @@ def price_table_as_of(spark: SparkSession, base: str, cut: datetime = AUDIT_CUT)
 
 
 def price_snapshot_diff(spark: SparkSession, base: str, cut: datetime = AUDIT_CUT) -> DataFrame:
-    """Symbols inserted, updated or deleted between the table at ``cut`` and the final table."""
-    t = _price_keyed(_ticks(spark, base))
-    before = _price_table(cl.as_of(t, F.lit(cut)))
-    after = _price_table(t)
-    return cl.snapshot_diff(before, after, "symbol")
+    """Symbols inserted, updated or deleted between the table at ``cut`` and the final table.
+
+    Both tables come from one aggregate per symbol: the latest record overall
+    and the latest record created at or before ``cut``. One scan, one shuffle,
+    no join between the two snapshots.
+    """
+    t = _price_keyed(_ticks(spark, base)).where(F.col("symbol").isNotNull())
+    rec = F.struct("offset", "partition", "value")
+    both = t.groupBy("symbol").agg(F.max(rec).alias("_after"),
+                                   F.max(F.when(F.col("timestamp") <= F.lit(cut), rec)).alias("_before"))
+    old = record_text(F.col("_before.value"))
+    new = record_text(F.col("_after.value"))
+    d = both.select("symbol", old.alias("old_value"), new.alias("new_value"))
+    change = (F.when(F.col("old_value").isNull(), "insert")
+              .when(F.col("new_value").isNull(), "delete")
+              .when(F.col("old_value") != F.col("new_value"), "update"))
+    out = d.where(F.col("old_value").isNotNull() | F.col("new_value").isNotNull())
+    return out.select("symbol", change.alias("change"), "old_value", "new_value").where(F.col("change").isNotNull())
 
 
 def _priced_ticks(spark: SparkSession, base: str) -> DataFrame:
-    t = _price_texts(_ticks(spark, base)).where(F.col("symbol").isNotNull() & F.col("value").isNotNull())
+    t = _price_texts(_ticks(spark, base, parse=True)).where(F.col("symbol").isNotNull() & F.col("value").isNotNull())
     p = with_tick_price(t).where(F.col("price").isNotNull())
     return p.select("partition", "offset", "timestamp", "symbol", "price").distinct()
 
@@ -92,7 +107,7 @@ def price_bars_hourly(spark: SparkSession, base: str) -> DataFrame:
 
 def price_key_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Ticks whose payload symbol differs from the record key."""
-    t = _price_texts(_ticks(spark, base)).where(F.col("symbol").isNotNull() & F.col("value").isNotNull())
+    t = _price_texts(_ticks(spark, base, parse=True)).where(F.col("symbol").isNotNull() & F.col("value").isNotNull())
     j = with_members(t.drop("timestamp"), "value", ["symbol"], prefix="m_")
     vs = string_member(F.col("m_symbol"), F.col("m_symbol_kind"))
     out = j.select("partition", "offset", F.col("symbol").alias("key_symbol"), vs.alias("value_symbol"))
@@ -101,7 +116,7 @@ def price_key_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def quote_symbol_tagging(spark: SparkSession, base: str, default: str = DEFAULT_MD_SYMBOL) -> DataFrame:
     """Every quote labelled with its ``mdsymbol`` string member, or the default."""
-    q = _ticks(spark, base, QUOTE_TOPIC).select("partition", "offset", record_text("value").alias("value"))
+    q = _ticks(spark, base, QUOTE_TOPIC, parse=True).select("partition", "offset", record_text("value").alias("value"))
     j = with_members(q, "value", ["mdsymbol"], prefix="q_")
     tag = F.coalesce(string_member(F.col("q_mdsymbol"), F.col("q_mdsymbol_kind")), F.lit(default))
     return j.select("partition", "offset", tag.alias("mdsymbol")).distinct()
@@ -109,7 +124,7 @@ def quote_symbol_tagging(spark: SparkSession, base: str, default: str = DEFAULT_
 
 def latest_quote_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Newest quoted price per payload symbol tag, by (timestamp, partition, offset)."""
-    q = _ticks(spark, base, QUOTE_TOPIC).where(F.col("value").isNotNull()).select(
+    q = _ticks(spark, base, QUOTE_TOPIC, parse=True).where(F.col("value").isNotNull()).select(
         "partition", "offset", "timestamp", record_text("value").alias("value"))
     j = with_members(q, "value", ["mdsymbol", "price"], prefix="q_")
     j = j.select("partition", "offset", "timestamp",
