@@ -48,6 +48,23 @@ def fold_to_maps(entries: DataFrame, keys: DataFrame) -> DataFrame:
     return j.select("outer_key", F.coalesce(F.col("persons"), empty).alias("persons"))
 
 
+def with_markers(updates: DataFrame, single: DataFrame) -> DataFrame:
+    """Single updates plus one marker row (inner key null) per bulk update, so
+    an outer key exists even when its lists are empty or null."""
+    markers = updates.where(F.col("outer_key").isNotNull()).select(
+        "outer_key", F.lit(None).cast("string").alias("inner_key"), F.lit(None).cast("string").alias("value"),
+        "seq", F.lit(-1).alias("pos"))
+    return single.select("outer_key", "inner_key", "value", "seq", "pos").unionByName(markers)
+
+
+def fold_entries(entries: DataFrame) -> DataFrame:
+    """One row per outer key with its entries as a map; marker rows (inner
+    key null) add the key without an entry. No join is needed."""
+    entry = F.when(F.col("inner_key").isNotNull(), F.struct("inner_key", "value"))
+    return entries.groupBy("outer_key").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).cast("map<string,string>").alias("persons"))
+
+
 def export_payloads(maps: DataFrame, value: str = "persons") -> DataFrame:
     """``{"<outer_key>":{...}}`` per outer key, inner entries sorted by key."""
     payload = F.concat(F.lit("{"), json_string(F.col("outer_key")), F.lit(":"),

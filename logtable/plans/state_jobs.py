@@ -35,8 +35,10 @@ def attribute_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def person_state(updates: DataFrame) -> DataFrame:
-    entries = ns.apply_single_updates(ns.explode_bulk_updates(updates))
-    return ns.fold_to_maps(entries, ns.outer_keys(updates))
+    """Per outer key, the map of inner key to latest value: one aggregate per
+    (outer, inner) pair, then one fold per outer key."""
+    rows = ns.with_markers(updates, ns.explode_bulk_updates(updates))
+    return ns.fold_entries(ns.apply_single_updates(rows))
 
 
 def person_attribute_store(spark: SparkSession, base: str) -> DataFrame:

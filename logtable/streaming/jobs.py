@@ -100,11 +100,7 @@ def start_person_state(updates: DataFrame, table: str, checkpoint: str,
     Each update also contributes a marker row (inner key null) so an outer
     key exists even when its lists are empty or null.
     """
-    single = nested_state.explode_bulk_updates(updates).withColumn("marker", F.lit(False))
-    markers = updates.where(F.col("outer_key").isNotNull()).select(
-        "outer_key", F.lit(None).cast("string").alias("inner_key"), F.lit(None).cast("string").alias("value"),
-        "seq", F.lit(-1).alias("pos"), F.lit(True).alias("marker"))
-    rows = single.unionByName(markers)
+    rows = nested_state.with_markers(updates, nested_state.explode_bulk_updates(updates))
     state = _latest_state(rows, ["outer_key", "inner_key"], ("seq", "pos"), ["value"])
     state = state.withColumn(upsert.DELETED, F.lit(False))
 
@@ -115,9 +111,7 @@ def start_person_state(updates: DataFrame, table: str, checkpoint: str,
 
 def read_person_state(spark, table: str) -> DataFrame:
     rows = upsert.read_table(spark, table, ["outer_key", "inner_key"], ("seq", "pos"), ["value"])
-    entries = rows.where(F.col("inner_key").isNotNull()).select("outer_key", "inner_key", "value")
-    keys = rows.select("outer_key").distinct()
-    return nested_state.fold_to_maps(entries, keys)
+    return nested_state.fold_entries(rows.select("outer_key", "inner_key", "value"))
 
 
 def start_rule_matches(messages: DataFrame, conditions: DataFrame, target: str, checkpoint: str,
