@@ -101,6 +101,7 @@ def test_lookup_keeps_null_entries_and_defaults_absent_keys(spark):
     assert got == {"x": None, "y": "Y", "z": "defaultLookupValue"}
 
 
+# Operational messages made up for the test.
 MESSAGES = [
     ("NEW ORDER 1", "order", True),
     ("PAYMENT 2", "payment", False),
@@ -149,6 +150,7 @@ def test_two_level_state_merges_and_keeps_nulls(spark):
     assert payloads["g2"] == '{"g2":{}}'
 
 
+# An alert envelope made up for the test.
 ENVELOPE = ('{"alert2": {"prefID": 12345, "destinationType": "EMAIL", "ruleTxt": '
             '"(\\"39\\" in data and data[\\"39\\"]==\\"0\\")"}}')
 
