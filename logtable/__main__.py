@@ -12,6 +12,8 @@ result as Parquet to the new folder ``--out``. ``flagship-stream`` processes
 what has arrived in ``--topic`` and stops (or keeps running with
 ``--continuous``), resuming from ``--checkpoint`` on the next start;
 ``upsert-stream`` does the same for the latest-value table of a topic.
+``--state-partitions`` sets how many partitions a new stream's keyed state
+uses (fixed in its checkpoint from then on).
 ``compact`` writes the current contents of an upsert table to a new folder,
 leaving the original untouched for readers still scanning it.
 """
@@ -37,10 +39,12 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument(a, required=True)
     s.add_argument("--field", default="fieldName")
     s.add_argument("--continuous", type=float, default=None)
+    s.add_argument("--state-partitions", type=int, default=None)
     u = sub.add_parser("upsert-stream")
     for a in ("--topic", "--output", "--checkpoint"):
         u.add_argument(a, required=True)
     u.add_argument("--continuous", type=float, default=None)
+    u.add_argument("--state-partitions", type=int, default=None)
     c = sub.add_parser("compact")
     c.add_argument("--table", required=True)
     c.add_argument("--target", required=True)
@@ -63,10 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     trigger = {"processingTime": f"{args.continuous} seconds"} if args.continuous else None
     if args.cmd == "upsert-stream":
         q = jobs.start_upsert_table(read_topic_stream(spark, args.topic), args.output, args.checkpoint,
-                                    trigger=trigger)
+                                    trigger=trigger, state_partitions=args.state_partitions)
     else:
         q = jobs.run_rekey_lookup_stream(spark, args.topic, args.dictionary, args.field, args.output,
-                                         args.checkpoint, trigger=trigger)
+                                         args.checkpoint, trigger=trigger, state_partitions=args.state_partitions)
     q.awaitTermination()
     return 0
 

@@ -33,15 +33,29 @@ def _latest_state(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     return agg.select(*keys, *[F.col("_s")[c].alias(c) for c in dict.fromkeys(fields)])
 
 
-def _start(df: DataFrame, checkpoint: str, name: str, trigger: dict | None, sink) -> StreamingQuery:
+def _start(df: DataFrame, checkpoint: str, name: str, trigger: dict | None, sink,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query. ``state_partitions`` sets how many partitions keyed
+    state is spread over; Spark fixes that number in the checkpoint when the
+    query first starts (later starts keep it), so it is applied only while
+    the query starts and the session setting is restored after."""
     w = df.writeStream.option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(**(trigger or {"availableNow": True}))
-    return sink(w)
+    if not state_partitions:
+        return sink(w)
+    conf = df.sparkSession.conf
+    key = "spark.sql.shuffle.partitions"
+    previous = conf.get(key)
+    conf.set(key, str(int(state_partitions)))
+    try:
+        return sink(w)
+    finally:
+        conf.set(key, previous)
 
 
 def start_upsert_table(records: DataFrame, table: str, checkpoint: str, key: str = "key",
                        value: str = "value", trigger: dict | None = None,
-                       name: str = "upsert_table") -> StreamingQuery:
+                       name: str = "upsert_table", state_partitions: int | None = None) -> StreamingQuery:
     """Keep the upsert table of a record stream: latest value per key text,
     tombstones passed on as deletes, null keys dropped."""
     t = records.select("partition", "offset", record_text("key").alias(key),
@@ -51,7 +65,7 @@ def start_upsert_table(records: DataFrame, table: str, checkpoint: str, key: str
 
     def sink(w):
         return w.outputMode("update").foreachBatch(lambda b, i: upsert.write_batch(b, table, i)).start()
-    return _start(rows, checkpoint, name, trigger, sink)
+    return _start(rows, checkpoint, name, trigger, sink, state_partitions)
 
 
 def read_upsert_table(spark, table: str, key: str = "key", value: str = "value") -> DataFrame:
@@ -60,7 +74,7 @@ def read_upsert_table(spark, table: str, key: str = "key", value: str = "value")
 
 
 def start_rekey_lookup(records: DataFrame, dictionary: DataFrame, field: str, table: str,
-                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                       checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Flagship stream: re-key keyed, non-deleted records by JSON member
     ``field``, look the derived key up with a default, and upsert one row per
     derived key (never retracted when a source key moves)."""
@@ -73,7 +87,7 @@ def start_rekey_lookup(records: DataFrame, dictionary: DataFrame, field: str, ta
 
     def sink(w):
         return w.outputMode("update").foreachBatch(lambda b, i: upsert.write_batch(b, table, i)).start()
-    return _start(rows, checkpoint, "rekey_lookup", trigger, sink)
+    return _start(rows, checkpoint, "rekey_lookup", trigger, sink, state_partitions)
 
 
 def read_rekey_table(spark, table: str) -> DataFrame:
@@ -94,7 +108,7 @@ def start_relay(records: DataFrame, target: str, checkpoint: str, trigger: dict
 
 
 def start_person_state(updates: DataFrame, table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Two-level person state from bulk list updates, kept in long form.
 
     Each update also contributes a marker row (inner key null) so an outer
@@ -106,7 +120,7 @@ def start_person_state(updates: DataFrame, table: str, checkpoint: str,
 
     def sink(w):
         return w.outputMode("update").foreachBatch(lambda b, i: upsert.write_batch(b, table, i)).start()
-    return _start(state, checkpoint, "person_state", trigger, sink)
+    return _start(state, checkpoint, "person_state", trigger, sink, state_partitions)
 
 
 def read_person_state(spark, table: str) -> DataFrame:
@@ -128,7 +142,7 @@ def start_rule_matches(messages: DataFrame, conditions: DataFrame, target: str,
 
 
 def start_market_enrichment(watch: DataFrame, market: DataFrame, table: str, topic: str,
-                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                            checkpoint: str, trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Per subscriber, the latest watched symbol with the provider's answer.
 
     Each record is looked up by its value (tombstones find nothing); state
@@ -154,7 +168,7 @@ def start_market_enrichment(watch: DataFrame, market: DataFrame, table: str, top
 
     def sink(wr):
         return wr.outputMode("update").foreachBatch(each_batch).start()
-    return _start(rows, checkpoint, "market_enrichment", trigger, sink)
+    return _start(rows, checkpoint, "market_enrichment", trigger, sink, state_partitions)
 
 
 def read_market_table(spark, table: str) -> DataFrame:
@@ -163,7 +177,7 @@ def read_market_table(spark, table: str) -> DataFrame:
 
 
 def start_price_bars(ticks: DataFrame, target: str, checkpoint: str, lateness: str = "10 minutes",
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Hourly OHLC bars per symbol with a lateness bound.
 
     Ticks later than ``lateness`` behind the newest create time seen are
@@ -184,13 +198,13 @@ def start_price_bars(ticks: DataFrame, target: str, checkpoint: str, lateness: s
 
     def sink(w):
         return w.format("parquet").outputMode("append").start(target)
-    return _start(out, checkpoint, "price_bars", trigger, sink)
+    return _start(out, checkpoint, "price_bars", trigger, sink, state_partitions)
 
 
 def run_rekey_lookup_stream(spark, topic: str, dictionary: str | DataFrame, field: str, output: str,
                             checkpoint: str, fmt: str = "parquet", options: dict[str, str] | None = None,
                             kafka_output: dict[str, str] | None = None,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """The flagship as one call: read ``topic`` (key and value as bytes),
     re-key by JSON member ``field``, look up ``dictionary`` (a path or a
     DataFrame with lookup_key and lookup_value), and keep the latest value per
@@ -220,7 +234,7 @@ def run_rekey_lookup_stream(spark, topic: str, dictionary: str | DataFrame, fiel
 
     def sink(w):
         return w.outputMode("update").foreachBatch(each_batch).start()
-    return _start(state, checkpoint, "rekey_lookup", trigger, sink)
+    return _start(state, checkpoint, "rekey_lookup", trigger, sink, state_partitions)
 
 
 def start_tolerant_listener(records: DataFrame, accepted_path: str, rejected_path: str, checkpoint: str,
