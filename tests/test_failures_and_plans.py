@@ -79,3 +79,32 @@ def test_lookup_broadcasts_the_dictionary_and_flagship_stays_in_the_jvm(spark, d
         assert python_node not in flagship
     scan = changelog_jobs.rekey_lookup_latest(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<key:binary,value:binary>" in scan
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from logtable.operators.lookup import lookup_with_default
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        recs = spark.createDataFrame([(str(i),) for i in range(50)], "k string")
+        dictionary = spark.createDataFrame([(str(i), "v") for i in range(20)], "lookup_key string, lookup_value string")
+        small = _plan(lookup_with_default(recs, dictionary, "k", "v", max_broadcast_rows=100))
+        large = _plan(lookup_with_default(recs, dictionary, "k", "v", max_broadcast_rows=10))
+        assert "BroadcastHashJoin" in small
+        assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+        got = {r.k: r.v for r in lookup_with_default(recs, dictionary, "k", "v", max_broadcast_rows=10).collect()}
+        assert got == {str(i): ("v" if i < 20 else "defaultLookupValue") for i in range(50)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_spread_only_when_the_scan_is_under_split(spark):
+    from logtable.sources.records import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    wide = spark.range(0, 1000, 1, slots * 2)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    assert spread(wide) is wide
