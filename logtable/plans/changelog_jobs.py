@@ -220,3 +220,11 @@ def key_recreations(spark: SparkSession, base: str, block: int | None = None) ->
     p = sequences.previous_in_key(r, "key", "tomb", block or sequences.DEFAULT_BLOCK)
     again = p.where(~F.col("tomb") & F.col("has_prev") & F.col("prev_tomb"))
     return again.groupBy("key").agg(F.count(F.lit(1)).alias("recreations"))
+
+
+def tombstone_only_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Keys whose every record is a delete: producers deleting keys they never
+    wrote. Per key text: the number of deletes and the last one's position."""
+    life = key_lifecycle(spark, base)
+    return life.where(F.col("records") == F.col("deletes")).select(
+        "key", "deletes", "last_partition", "last_offset")

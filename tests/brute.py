@@ -756,3 +756,7 @@ def key_recreations(base):
         if n:
             out.add((k, n))
     return out
+
+
+def tombstone_only_keys(base):
+    return {(k, n, lp, lo) for k, n, d, _, _, lp, lo, _ in key_lifecycle(base) if n == d}
