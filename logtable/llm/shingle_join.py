@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from logtable.llm.components import components
 from logtable.llm.tables import stored
@@ -30,11 +31,12 @@ from logtable.llm.tables import stored
 SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 40  # of each shingle, for comparing two sets
-GROUPS = 32
+GROUPS = 64
 LOAD_BITS = 18
 BLOCK = 2000
 LEAF = 16
-PARTNERS = 3
+NODE_BUCKETS = 1 << 20
+TILE = 20_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -106,7 +108,7 @@ def rare_shingles(sets: DataFrame, load: np.ndarray) -> DataFrame:
     dealt over several parts, by node.
     """
     usual = load.mean() + 6 * np.sqrt(load.mean()) + 1
-    parts = 1 + (np.maximum(load - usual, 0) // BLOCK).astype(np.int64)
+    parts = np.minimum(1 + np.maximum(load - usual, 0) // BLOCK, 4095).astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task count once, so that copies don't flood their keys
@@ -121,24 +123,28 @@ def rare_shingles(sets: DataFrame, load: np.ndarray) -> DataFrame:
                 keys.append(values[np.lexsort((values, load[values >> HASH_BITS - LOAD_BITS]))[:first]])
                 nodes.append(np.full(first, node))
             key, node = np.concatenate(keys), np.concatenate(nodes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key * 4096 + node % np.minimum(parts[key >> HASH_BITS - LOAD_BITS], 4096)), pa.array(node)], ["key", "node"])
+            several = parts[key >> HASH_BITS - LOAD_BITS]
+            part = np.where(several > 1, 1 + node % several, 0)  # 0: the key has only this part
+            yield pa.RecordBatch.from_arrays([pa.array(key * 4096 + part), pa.array(node)], ["key", "node"])
 
     return sets.select("node", "packed").mapInArrow(run, "key long, node long")
 
 
 def shared_keys(keys: DataFrame, parted: np.ndarray | None = None) -> DataFrame:
-    """Blocks (key, members) of at least two sets, each combination of members once per task."""
+    """Blocks (key, members) of at least two sets, each combination of members once per task, and of parts of a divided key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest_key, rest_node, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), set()
 
         def blocks(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
             ends = np.r_[starts[1:], len(key)]
+            several = (ends - starts > 1) | (key[starts] % 4096 > 0)
             found_keys, found = [], []
-            for start, end in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
+            for start, end in zip(starts[several].tolist(), ends[several].tolist()):
                 members = np.unique(node[start:end])
-                if len(members) > 1 and (same := hash(members.tobytes())) not in seen:
+                divided = int(key[start]) % 4096 > 0  # sets in other parts are still to be compared
+                same = (int(key[start]) if divided else 0, members.tobytes())
+                if (len(members) > 1 or divided) and same not in seen:
                     seen.add(same)
                     found_keys.append(int(key[start]))
                     found.append(members)
@@ -182,42 +188,67 @@ class CountTree:
         return self.order[boxes], bound
 
 
-def candidate_pairs(blocks: DataFrame, first: bool) -> DataFrame:
-    """Pairs (a, b) from blocks of (node, component, size, counts) whose components differ.
+def candidates(blocks: DataFrame, first: bool) -> DataFrame:
+    """Partners to verify for sets of a block: (a, partners) with the components of each pair differing.
 
-    ``first``: for each set only the PARTNERS with the largest bounds.
+    Blocks hold (node, component, n_shingles, counts). ``first``: for each set
+    only the partner with the largest bound over all blocks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs: set[tuple[int, int]] = set()
+            found: dict[int, set[int]] = {}
+            best: dict[int, tuple[float, int]] = {}
             for members in batch.column(0).to_pylist():
                 node, component = np.array([m["node"] for m in members]), np.array([m["component"] for m in members])
                 size = np.array([m["n_shingles"] for m in members])
                 counts = np.frombuffer(b"".join(m["counts"] for m in members), "<u4").reshape(-1, GROUPS).astype(np.int64)
                 tree = CountTree(counts, size)
-                for i in range(len(node)):
+                groups, sizes = np.unique(component, return_counts=True)
+                main = component == groups[sizes.argmax()]  # has no pairs within, so the others ask for all
+                for i in np.flatnonzero(~main):
+                    a = int(node[i])
                     near, bound = tree.near(counts[i], size[i])
-                    other = component[near] != component[i]
-                    near, bound = near[other], bound[other]
-                    if first:  # partners among smaller nodes: each link then joins a set to what is linked already
-                        near, bound = near[node[near] < node[i]], bound[node[near] < node[i]]
-                        near = near[np.lexsort((node[near], -bound / (size[near] + size[i])))[:PARTNERS]]
-                    pairs.update((int(max(node[i], node[j])), int(min(node[i], node[j]))) for j in near)
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    return blocks.select("members").mapInArrow(run, "a long, b long").distinct()
+                    # Partners with smaller numbers: each pair once, and each link joins a set to what is linked already.
+                    other = (component[near] != component[i]) & ((node[near] < a) | main[near])
+                    if other.any():
+                        partners = node[near[other]]
+                        found.setdefault(a, set()).update(partners.tolist())
+                        if first:
+                            likeness = bound[other] / (size[near[other]] + size[i])
+                            at = np.lexsort((partners, -likeness))[0]
+                            best[a] = max(best.get(a, (0.0, 0)), (float(likeness[at]), int(partners[at])))
+            if first:
+                found = {a: [b] for a, (_, b) in best.items()}
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found, pa.int64()), pa.array(map(list, found.values()), pa.list_(pa.int64())),
+                pa.array([best.get(a, (0.0,))[0] for a in found], pa.float64())], ["a", "partners", "likeness"])
+
+    rows = blocks.select("members").mapInArrow(run, "a long, partners array<long>, likeness double")
+    return rows.groupBy("a").agg(F.max_by("partners", "likeness").alias("partners")) if first else rows.select("a", "partners")
+
+
+def similar(left: np.ndarray, right: np.ndarray) -> bool:
+    both = np.concatenate([left, right])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= PERCENT * (len(both) - shared)
+
+
+def narrowed(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``sets`` without most of those that aren't among ``nodes``, so that a join moves less.
+
+    Only buckets of nodes are broadcast, at most NODE_BUCKETS numbers however
+    many nodes there are; the join that follows decides.
+    """
+    wanted = nodes.select(F.pmod("node", F.lit(NODE_BUCKETS)).alias("bucket")).distinct()
+    return sets.join(F.broadcast(wanted), F.pmod("node", F.lit(NODE_BUCKETS)) == F.col("bucket"), "left_semi")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets really are similar enough."""
+    """The pairs (a, b) whose sets really are similar enough; for few pairs per set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                both = np.concatenate([unpack(left), unpack(right)])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * shared >= PERCENT * (len(both) - shared))
+            kept = [similar(unpack(x), unpack(y)) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     side = lambda x, y: sets.select(F.col("node").alias(x), F.col("packed").alias(y))
@@ -225,6 +256,41 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
 
+def verified_tiles(found: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar pairs among ``found`` (a, partners); for many partners per set.
+
+    Sets meet in tiles of about TILE of them, so that each travels once per
+    tile and not once per pair. What a tile has linked already isn't compared.
+    """
+    nodes = stored(nodes.distinct(), "nodes")
+    sides = 1 + nodes.count() // TILE
+    home, side = F.pmod("node", F.lit(sides)), F.sequence(F.lit(0), F.lit(sides - 1))
+    tiles = F.array_union(F.transform(side, lambda i: home * sides + i), F.transform(side, lambda i: i * sides + home))
+    held = narrowed(sets, nodes).join(nodes, "node").select(F.explode(tiles).alias("tile"), "node", "packed")
+    asked = (found.select("a", "partners", F.explode(side).alias("i"))
+             .select((F.pmod("a", F.lit(sides)) * sides + F.col("i")).alias("tile"), "a",
+                     F.filter("partners", lambda b: F.pmod(b, F.lit(sides)) == F.col("i")).alias("partners")).filter(F.size("partners") > 0))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        packed, linked, links = dict(zip(right["node"], right["packed"])), {}, []
+
+        def root(x: int) -> int:
+            while (up := linked.get(x, x)) != x:
+                linked[x] = linked.get(up, up)
+                x = up
+            return x
+
+        for a, partners in left.groupby("a")["partners"]:
+            own = unpack(packed[a])
+            for b in set(np.concatenate(partners.to_list()).tolist()):
+                if (x := root(a)) != (y := root(b)) and similar(own, unpack(packed[b])):
+                    linked[x] = y
+                    links.append((a, b))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return asked.groupBy("tile").cogroup(held.groupBy("tile")).applyInPandas(compare, "a long, b long")
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """Per document: n_shingles and component_id, the smallest doc_id that links lead to.
 
@@ -234,7 +300,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     found = stored(shingle_sets(documents), "sets")
     filled = found.filter(F.col("node").isNotNull())
-    blocks = stored(shared_keys(rare_shingles(filled, loads(filled))), "blocks")
+    blocks = shared_keys(rare_shingles(filled, loads(filled)))
+    # Similar sets share many keys, whose blocks are then the same; the parts of a divided key stay together.
+    blocks = stored(blocks.withColumn("of", F.when(F.pmod("key", F.lit(4096)) > 0, F.col("key")))
+                    .groupBy("of", "members").agg(F.min("key").alias("key")).drop("of"), "blocks")
     return grouped(found, blocks)
 
 
@@ -253,12 +322,14 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     """Groups of documents from their sets and the blocks of sets to compare."""
     members = blocks.select(F.floor(F.col("key") / 4096).alias("key"), F.pmod("key", F.lit(4096)).alias("part"), F.explode("members").alias("node"))
     # Only sets that share a rare shingle with another are needed from here on.
-    sets = stored(points(found.join(members.select("node").distinct(), "node", "left_semi")), "points")
+    # They stay dealt by node for the joins below, and are made anew from ``found`` where an executor is lost.
+    sets = points(narrowed(found, members).join(members.select("node").distinct(), "node", "left_semi")).persist(StorageLevel.DISK_ONLY)
     light = sets.select("node", "n_shingles", "counts")
     collect = F.collect_list(F.struct("node", "component", "n_shingles", "counts")).alias("members")
 
     once = members.join(light, "node").withColumn("component", F.col("node")).groupBy("key", "part").agg(collect)
-    links = stored(verified(candidate_pairs(once, True), sets), "links")
+    pairs = stored(candidates(once, True).select("a", F.col("partners")[0].alias("b")), "pairs")
+    links = stored(verified(pairs, sets), "links")
     groups = components(links)
 
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -269,7 +340,10 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     again = (placed.join(mixed, "key").withColumn("part", F.explode(F.when(
         F.col("component") == F.col("main"), F.array("part")).otherwise(F.col("parts"))))
         .join(light, "node").groupBy("key", "part").agg(collect))
-    more = stored(verified(candidate_pairs(again, False), sets), "links")
+    rest = stored(candidates(again, False), "partners")
+    nodes = rest.select(F.col("a").alias("node")).union(rest.select(F.explode("partners")))
+    more = stored(verified_tiles(rest, nodes, sets), "links")
+    sets.unpersist()
     groups = components(links.union(more))
 
     placed = found.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
