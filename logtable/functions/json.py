@@ -30,8 +30,17 @@ STRICT_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
-# JSON white space that may follow the closing brace of a complete object.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
+
+def is_complete(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON value with nothing after it.
+
+    JSON readers stop after the first value. Here the text is read as the first
+    element of an array whose second is a hash of the text; anything left over
+    breaks the array or moves the hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    read = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(read, "$[1]", "string") == mark, F.lit(False))
 
 
 def _c(col: Column | str) -> Column:
@@ -65,7 +74,7 @@ def with_members(df: DataFrame, text: Column | str, members: Sequence[str],
     # pushed below it, so a later filter on a member never inlines (and
     # repeats) the JSON parse, nor moves it ahead of the scan's spreading.
     once = F.inline(F.array(F.struct(parse_object(t, members).alias(f"{prefix}_parsed"),
-                                     t.rlike(_ENDS_AS_OBJECT).alias(f"{prefix}_ends"))))
+                                     is_complete(t).alias(f"{prefix}_ends"))))
     parsed = df.select("*", once)
     p = F.col(f"{prefix}_parsed")
     ok = F.coalesce(p.isNotNull() & p[CORRUPT].isNull() & F.col(f"{prefix}_ends"), F.lit(False))
@@ -174,7 +183,7 @@ def _path_key(name: str) -> str:
 
 
 # Decimal number text: optional sign, digits, optional fraction and exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_value(v: Column, kind: Column) -> Column:

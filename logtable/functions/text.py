@@ -47,8 +47,10 @@ def cents_text(price: Column | str) -> Column:
     reads back as the same double, with a fractional digit (5 -> 5.0).
     """
     x = _c(price)
-    rounded = F.floor(x * F.lit(100.0) + F.lit(0.5)).cast("double") / F.lit(100.0)
-    return plain_decimal(rounded.cast("string"))
+    cents = x * F.lit(100.0) + F.lit(0.5)
+    # From 2^53 on doubles are whole numbers, and floor() would be capped at the largest long.
+    whole = F.when(F.abs(cents) < 2.0 ** 53, F.floor(cents).cast("double")).otherwise(cents)
+    return plain_decimal((whole / F.lit(100.0)).cast("string"))
 
 
 def price_message(symbol: Column | str, price: Column | str) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtable.functions.json import json_kind
+from logtable.functions.json import is_complete, json_kind
 from logtable.operators import sequences
 from logtable.operators.prices import hour_of
 from logtable.session import configure
-from logtable.sources.records import read_table, record_text, spread
+from logtable.sources.records import read_table, record_text
 
 RECORD_TOPICS = ("change_records", "price_ticks", "quote_feed", "watch_updates", "envelopes", "text_messages")
 JSON_TOPICS = ("change_records", "price_ticks", "quote_feed", "envelopes")
@@ -185,16 +185,13 @@ def payload_validity_summary(spark: SparkSession, base: str) -> DataFrame:
                                   n("bv").alias("invalid_utf8_values"))
 
 
-_JSON_WS_END = r"[\}\]\"0-9a-z][ \t\n\r]*$"
-
-
 def _json_views(spark: SparkSession, base: str) -> DataFrame:
-    r = spread(all_records(spark, base, JSON_TOPICS)).where(F.col("value").isNotNull())
+    r = all_records(spark, base, JSON_TOPICS).where(F.col("value").isNotNull())
     r = r.select("topic", "partition", "offset", F.col("value").alias("raw"),
                  record_text("value").alias("value"))
     # Strict JSON; nothing may follow the top-level value but white space.
     # Parsed in a one-row generator so filters on the result never repeat the parse.
-    v = F.when(F.col("value").rlike(_JSON_WS_END), F.try_parse_json(F.col("value")))
+    v = F.when(is_complete(F.col("value")), F.try_parse_json(F.col("value")))
     return r.select("*", F.inline(F.array(F.struct(v.alias("_v")))))
 
 

@@ -10,7 +10,7 @@ from logtable.operators import changelog as cl
 from logtable.operators import listener
 from logtable.operators.lookup import lookup_with_default, sized_broadcast, with_derived_key
 from logtable.session import configure
-from logtable.sources.records import read_table, record_text, spread
+from logtable.sources.records import read_table, record_text
 
 CHANGE_TOPIC = "change_records"
 LOOKUP_TABLE = "lookup_entries"
@@ -36,8 +36,8 @@ def _records(spark: SparkSession, base: str, table: str = CHANGE_TOPIC) -> DataF
 
 
 def _parsed_records(spark: SparkSession, base: str, table: str = CHANGE_TOPIC) -> DataFrame:
-    """Records for jobs that parse every payload: spread over all task slots."""
-    return spread(_records(spark, base, table))
+    """Records for jobs that parse every payload."""
+    return _records(spark, base, table)
 
 
 def rekey_lookup(records: DataFrame, dictionary: DataFrame, field: str = KEY_FIELD) -> DataFrame:

@@ -10,11 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 
+@contextmanager
+def prompt_pool(max_concurrency: int) -> Iterator[ThreadPoolExecutor]:
+    """A thread pool that is left without waiting for calls that hang."""
+    pool = ThreadPoolExecutor(max_workers=max_concurrency)
+    try:
+        yield pool
+    finally:
+        pool.shutdown(wait=False, cancel_futures=True)
+
+
 def dispatch_to_handler(df: DataFrame, handler: Callable[..., object],
                         columns: list[str] | None = None, max_concurrency: int = 4,
                         timeout_s: float | None = 60.0) -> DataFrame:
@@ -27,7 +38,7 @@ def dispatch_to_handler(df: DataFrame, handler: Callable[..., object],
     cols = columns or df.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=max_concurrency) as pool:
+        with prompt_pool(max_concurrency) as pool:
             for pdf in batches:
                 rows = pdf[cols].itertuples(index=False, name=None)
                 futures = [pool.submit(handler, *row) for row in rows]
@@ -51,7 +62,7 @@ def call_provider(df: DataFrame, provider_factory: Callable[[], Callable[[str],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = provider_factory()
         try:
-            with ThreadPoolExecutor(max_workers=max_concurrency) as pool:
+            with prompt_pool(max_concurrency) as pool:
                 for pdf in batches:
                     keys = pdf[on].tolist()
                     futures = [None if k is None else pool.submit(client, k) for k in keys]

@@ -1,5 +1,5 @@
 """Readers for topic captures, live topics and reference tables."""
 
 from logtable.sources.records import (
-    RECORD_SCHEMA, decode_records, read_capture, read_table, record_text, spread,
+    RECORD_SCHEMA, decode_records, read_capture, read_table, record_text,
 )

@@ -71,18 +71,3 @@ def decode_records(df: DataFrame, keep_bytes: bool = False) -> DataFrame:
     if keep_bytes:
         out += [F.col("key").alias("key_bytes"), F.col("value").alias("value_bytes")]
     return df.select(*out)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan arrives in fewer splits than
-    there are task slots (a capture written as one large row group is read by
-    one task). Row-heavy work such as JSON parsing then uses every core. A
-    large input already has more splits than slots and is returned unchanged,
-    so this adds no shuffle at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's splits
-        return df
-    return df.repartition(slots) if splits < slots else df

@@ -180,17 +180,19 @@ def start_price_bars(ticks: DataFrame, target: str, checkpoint: str, lateness: s
                      trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Hourly OHLC bars per symbol with a lateness bound.
 
-    Ticks later than ``lateness`` behind the newest create time seen are
-    dropped; an hour's bar is appended once the watermark passes its end.
-    Copies of a tick within the bound count once.
+    An hour closes, and its bar is appended, when the newest create time seen
+    is ``lateness`` past its end. Ticks of closed hours are dropped, late ticks
+    of open hours count, and copies of a tick count once.
     """
     t = ticks.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "partition", "offset", "timestamp", record_text("key").alias("symbol"),
         record_text("value").alias("value"))
     t = with_tick_price(t).where(F.col("price").isNotNull()).drop("value")
-    t = t.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
+    # Copies are told apart by hour, so a late tick counts as long as its hour is open.
+    t = (t.withWatermark("timestamp", lateness).withColumn("w", F.window("timestamp", "1 hour"))
+         .dropDuplicates(["w", "partition", "offset"]))
     order = F.struct("timestamp", "partition", "offset", F.col("price").alias("p"))
-    bars = t.groupBy(F.window("timestamp", "1 hour").alias("w"), "symbol").agg(
+    bars = t.groupBy("w", "symbol").agg(
         F.min(order).alias("_first"), F.max(order).alias("_last"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.count(F.lit(1)).alias("ticks"))
     out = bars.select("symbol", F.col("w.start").alias("hour"), F.col("_first.p").alias("open"), "high", "low",

@@ -151,8 +151,8 @@ def test_two_level_state_merges_and_keeps_nulls(spark):
 
 
 # An alert envelope made up for the test.
-ENVELOPE = ('{"alert2": {"prefID": 12345, "destinationType": "EMAIL", "ruleTxt": '
-            '"(\\"39\\" in data and data[\\"39\\"]==\\"0\\")"}}')
+ENVELOPE = ('{"alert2": {"prefID": 808, "destinationType": "PAGER", "ruleTxt": '
+            '"(\\"54\\" in data and data[\\"54\\"]==\\"2\\")"}}')
 
 
 def test_envelopes_alerts_and_rules(spark):
@@ -162,22 +162,18 @@ def test_envelopes_alerts_and_rules(spark):
         "offset long, value string")
     a = alerts.load_alerts(alerts.split_envelopes(env))
     got = {r.offset: (r.pref_id, r.destination_type, r.rule_txt) for r in a.collect()}
-    assert got[1][:2] == (12345, "EMAIL") and got[1][2].startswith('("39"')
+    assert got[1][:2] == (808, "PAGER") and got[1][2].startswith('("54"')
     assert got[4] == (42, None, None) and got[5] == (0, None, None)
     assert set(got) == {1, 4, 5}
     o = alerts.load_orders(alerts.split_envelopes(env)).collect()
     assert [(r.offset, r.order_id, r.qty) for r in o] == [(5, "o1", 5)]
 
-    conds = spark.createDataFrame([(12345, "39", "0"), (12345, "150", "0"), (12345, "20", "0"),
-                                   (12345, "143", "LN"), (12345, "143", "LN")],
+    conds = spark.createDataFrame([(808, "54", "2"), (808, "55", "ZQX"), (808, "40", "1"), (808, "40", "1")],
                                   "pref_id int, tag string, expected string")
+    full = {"54": "2", "55": "ZQX", "40": "1"}
     msgs = spark.createDataFrame(
-        [(1, {"39": "0", "150": "0", "20": "0", "143": "LN"}),
-         (2, {"39": "0", "150": "0", "20": "0", "143": "LN", "55": "X"}),
-         (3, {"39": "0", "150": "0", "20": "0", "143": "NY"}),
-         (4, {"39": "0", "150": "0", "143": "LN"}),
-         (5, {"39": None, "150": "0", "20": "0", "143": "LN"}),
-         (6, {}), (7, None)],
+        [(1, full), (2, full | {"58": "note"}), (3, full | {"55": "other"}), (4, {"54": "2", "55": "ZQX"}),
+         (5, full | {"54": None}), (6, {}), (7, None)],
         "message_id long, data map<string,string>")
     for stats in (None, msgs):
         rules = alerts.rules_from_conditions(conds, stats)
@@ -221,3 +217,17 @@ def test_large_and_small_numbers_print_as_plain_decimals(spark):
     assert got == ["10000000.0", "-0.000025", "12345678901"]
     px = spark.createDataFrame([(12345678.904,)], "p double")
     assert px.select(price_message(F.lit("X"), F.col("p"))).first()[0] == '{"symbol": "X", "price": "12345678.9"}'
+
+
+def test_text_after_a_json_object_is_not_json(spark):
+    bad = ['{"a":"x"}}', '{"a":"x"}{"b":1}', '{"a":"x"} junk }', '{"a":"x"},{"a":"y"}', '{"a":"x"', '[{"a":"x"}]', "{'a':'x'}"]
+    good = ['{"a":"x"}', ' {"a":"x"} \n', '{"b":[1],"a":"x"}']
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    got = {r.t: r.j_ok for r in with_members(rows, "t", ["a"]).select("t", "j_ok").collect()}
+    assert got == {t: t in good for t in bad + good}
+
+
+def test_large_prices_print_in_full(spark):
+    rows = spark.createDataFrame([(1e18,), (-1e18,), (9e13,)], "p double")
+    got = [r[0] for r in rows.select(price_message(F.lit("S"), F.col("p"))).collect()]
+    assert [g.split('"')[7] for g in got] == ["1000000000000000000.0", "-1000000000000000000.0", "90000000000000.0"]

@@ -98,13 +98,3 @@ def test_broadcast_only_within_the_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
-
-
-def test_spread_only_when_the_scan_is_under_split(spark):
-    from logtable.sources.records import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    wide = spark.range(0, 1000, 1, slots * 2)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    assert spread(wide) is wide
