@@ -308,14 +308,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def points(sets: DataFrame) -> DataFrame:
-    """Each set once: node, size, counts by group and the set."""
+    """The counts by group of each set: node, n_shingles and counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [group_counts(unpack(packed)).tobytes() for packed in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.binary())], ["node", "n_shingles", "packed", "counts"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.binary())], ["node", "n_shingles", "counts"])
 
-    return (sets.select("node", "n_shingles", "packed").dropDuplicates(["node"])
-            .mapInArrow(run, "node long, n_shingles long, packed binary, counts binary"))
+    return sets.select("node", "n_shingles", "packed").mapInArrow(run, "node long, n_shingles long, counts binary")
 
 
 def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -323,8 +322,9 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     members = blocks.select(F.floor(F.col("key") / 4096).alias("key"), F.pmod("key", F.lit(4096)).alias("part"), F.explode("members").alias("node"))
     # Only sets that share a rare shingle with another are needed from here on.
     # They stay dealt by node for the joins below, and are made anew from ``found`` where an executor is lost.
-    sets = points(narrowed(found, members).join(members.select("node").distinct(), "node", "left_semi")).persist(StorageLevel.DISK_ONLY)
-    light = sets.select("node", "n_shingles", "counts")
+    sets = (narrowed(found, members).join(members.select("node").distinct(), "node", "left_semi")
+            .select("node", "n_shingles", "packed").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY))
+    light = stored(points(sets), "points")
     collect = F.collect_list(F.struct("node", "component", "n_shingles", "counts")).alias("members")
 
     once = members.join(light, "node").withColumn("component", F.col("node")).groupBy("key", "part").agg(collect)
