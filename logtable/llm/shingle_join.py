@@ -36,7 +36,7 @@ LOAD_BITS = 18
 BLOCK = 2000
 LEAF = 16
 NODE_BUCKETS = 1 << 20
-TILE = 20_000
+TILE = 40_000
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
