@@ -189,9 +189,9 @@ def start_price_bars(ticks: DataFrame, target: str, checkpoint: str, lateness: s
         record_text("value").alias("value"))
     t = with_tick_price(t).where(F.col("price").isNotNull()).drop("value")
     # Copies are told apart by hour, so a late tick counts as long as its hour is open.
-    t = (t.withWatermark("timestamp", lateness).withColumn("w", F.window("timestamp", "1 hour"))
-         .dropDuplicates(["w", "partition", "offset"]))
-    order = F.struct("timestamp", "partition", "offset", F.col("price").alias("p"))
+    t = (t.withColumn("created", F.col("timestamp")).withWatermark("timestamp", lateness)
+         .withColumn("w", F.window("timestamp", "1 hour")).drop("timestamp").dropDuplicates(["w", "partition", "offset"]))
+    order = F.struct("created", "partition", "offset", F.col("price").alias("p"))
     bars = t.groupBy("w", "symbol").agg(
         F.min(order).alias("_first"), F.max(order).alias("_last"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.count(F.lit(1)).alias("ticks"))
