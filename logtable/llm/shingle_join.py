@@ -5,12 +5,14 @@ share one of their rarest shingles, so only sets within such a block are
 compared. In a block, shingles are hashed into groups and each set becomes the
 point of its counts by group; the sum of coordinate minima bounds the overlap of
 two sets, and in an R-tree over the points it bounds that of a set with a whole
-subtree. The pairs that remain are verified on the sets themselves.
+subtree. The tree has few, coarse groups; what it finds is bounded once more by
+finer ones. The pairs that remain are verified on the sets themselves.
 
 This takes two passes. The first verifies for each set only its most promising
-partners in a block, which joins large groups of near copies at a cost in
-proportion to their size. The second takes all pairs that are still in different
-groups.
+partner of all and the one among sets with smaller numbers. This joins large
+groups of near copies at a cost in proportion to their size, whether all of them
+are alike or each is like one original only. The second takes all pairs that are
+still in different groups.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 40  # of each shingle, for comparing two sets
 GROUPS = 64
+FINE_GROUPS = 1024  # a multiple of GROUPS
 LOAD_BITS = 18
 BLOCK = 2000
 LEAF = 16
@@ -64,8 +67,16 @@ def unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.int64)
 
 
-def group_counts(values: np.ndarray) -> np.ndarray:
-    return np.bincount(values % GROUPS, minlength=GROUPS).astype("<u4")
+def group_counts(values: np.ndarray) -> bytes:
+    """How many values fall into each fine group, in one byte a group where that is enough."""
+    counts = np.bincount(values % FINE_GROUPS, minlength=FINE_GROUPS)
+    return counts.astype("<u1" if counts.max() < 256 else "<u4").tobytes()
+
+
+def points_of(counts: list[bytes]) -> np.ndarray:
+    """The rows that ``group_counts`` made."""
+    wide = any(len(c) > FINE_GROUPS for c in counts)
+    return np.array([np.frombuffer(c, "<u4" if len(c) > FINE_GROUPS else "<u1") for c in counts], "<u4" if wide else "<u1")
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -165,16 +176,18 @@ class CountTree:
     """An R-tree over count vectors for the sum of coordinate minima."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.order = np.lexsort((*points.T[:2], sizes))
-        self.points, self.sizes = points[self.order], sizes[self.order]
-        self.levels = [(self.points, self.sizes, self.sizes)]  # of each box: upper corner, least and largest size
+        self.fine = points
+        coarse = points.reshape(len(points), -1, GROUPS).sum(1, dtype=np.int64)
+        self.order = np.lexsort((*coarse.T[:2], sizes))
+        self.levels = [(coarse[self.order], sizes[self.order], sizes[self.order])]  # of each box: upper corner, least and largest size
         while len(self.levels[-1][0]) > LEAF:
             top, least, most = self.levels[-1]
             cuts = np.arange(0, len(top), LEAF)
             self.levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts)))
 
-    def near(self, point: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The points that may be similar enough, and the bounds of their overlap."""
+    def near(self, i: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The points that may be similar enough to point ``i``, and the bounds of their overlap."""
+        point = self.fine[i].reshape(-1, GROUPS).sum(0, dtype=np.int64)
         boxes = np.arange(len(self.levels[-1][0]))
         for depth, (top, least, most) in enumerate(reversed(self.levels)):
             bound = np.minimum(top[boxes], point).sum(1)
@@ -185,46 +198,65 @@ class CountTree:
                 below = len(self.levels[-2 - depth][0])
                 boxes = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
                 boxes = boxes[boxes < below]
-        return self.order[boxes], bound
+        found, sizes = self.order[boxes], self.levels[0][1][boxes]
+        bound = np.minimum(self.fine[found], self.fine[i]).sum(1, dtype=np.int64)
+        fits = (100 + PERCENT) * bound >= PERCENT * (size + sizes)
+        return found[fits], bound[fits]
+
+
+def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, CountTree]]:
+    """Of each block its nodes, their components and sizes, and the tree of their points."""
+    for batch in batches:
+        for members in batch.column(0).to_pylist():
+            node, component, size = (np.array([m[name] for m in members]) for name in ("node", "component", "n_shingles"))
+            yield node, component, size, CountTree(points_of([m["counts"] for m in members]), size)
 
 
-def candidates(blocks: DataFrame, first: bool) -> DataFrame:
-    """Partners to verify for sets of a block: (a, partners) with the components of each pair differing.
+def likeliest(blocks: DataFrame) -> DataFrame:
+    """Pairs (a, b) to verify first: for each set its partner with the largest bound, and that among smaller nodes.
 
-    Blocks hold (node, component, n_shingles, counts). ``first``: for each set
-    only the partner with the largest bound over all blocks.
+    Blocks hold (node, component, n_shingles, counts).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int, set[int]] = {}
-            best: dict[int, tuple[float, int]] = {}
-            for members in batch.column(0).to_pylist():
-                node, component = np.array([m["node"] for m in members]), np.array([m["component"] for m in members])
-                size = np.array([m["n_shingles"] for m in members])
-                counts = np.frombuffer(b"".join(m["counts"] for m in members), "<u4").reshape(-1, GROUPS).astype(np.int64)
-                tree = CountTree(counts, size)
-                groups, sizes = np.unique(component, return_counts=True)
-                main = component == groups[sizes.argmax()]  # has no pairs within, so the others ask for all
-                for i in np.flatnonzero(~main):
-                    a = int(node[i])
-                    near, bound = tree.near(counts[i], size[i])
-                    # Partners with smaller numbers: each pair once, and each link joins a set to what is linked already.
-                    other = (component[near] != component[i]) & ((node[near] < a) | main[near])
-                    if other.any():
-                        partners = node[near[other]]
-                        found.setdefault(a, set()).update(partners.tolist())
-                        if first:
-                            likeness = bound[other] / (size[near[other]] + size[i])
-                            at = np.lexsort((partners, -likeness))[0]
-                            best[a] = max(best.get(a, (0.0, 0)), (float(likeness[at]), int(partners[at])))
-            if first:
-                found = {a: [b] for a, (_, b) in best.items()}
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found, pa.int64()), pa.array(map(list, found.values()), pa.list_(pa.int64())),
-                pa.array([best.get(a, (0.0,))[0] for a in found], pa.float64())], ["a", "partners", "likeness"])
-
-    rows = blocks.select("members").mapInArrow(run, "a long, partners array<long>, likeness double")
-    return rows.groupBy("a").agg(F.max_by("partners", "likeness").alias("partners")) if first else rows.select("a", "partners")
+        for node, _, size, tree in trees(batches):
+            found = []
+            for i, a in enumerate(node.tolist()):
+                near, bound = tree.near(i, size[i])
+                likeness = bound / (size[near] + size[i])
+                for fits in (node[near] != a, node[near] < a):
+                    if fits.any():
+                        at = np.lexsort((node[near[fits]], -likeness[fits]))[0]
+                        found.append((a, int(node[near[fits]][at]), float(likeness[fits][at])))
+            columns = zip(*found) if found else ([], [], [])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["a", "b", "likeness"])
+
+    order = F.struct("likeness", "b")
+    best = blocks.select("members").mapInArrow(run, "a long, b long, likeness double").groupBy("a").agg(
+        F.max(order).alias("any"), F.max(F.when(F.col("b") < F.col("a"), order)).alias("smaller"))
+    return (best.select("a", F.explode(F.array("any.b", "smaller.b")).alias("b")).filter("b IS NOT NULL")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def candidates(blocks: DataFrame) -> DataFrame:
+    """All partners to verify for sets of a block: (a, partners), with the components of each pair differing.
+
+    Blocks hold (node, component, n_shingles, counts).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, component, size, tree in trees(batches):
+            groups, sizes = np.unique(component, return_counts=True)
+            main = component == groups[sizes.argmax()]  # has no pairs within, so the others ask for all
+            found = {}
+            for i in np.flatnonzero(~main):
+                near, _ = tree.near(i, size[i])
+                other = (component[near] != component[i]) & ((node[near] < node[i]) | main[near])  # each pair once
+                if other.any():
+                    found[int(node[i])] = node[near[other]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["a", "partners"])
+
+    return blocks.select("members").mapInArrow(run, "a long, partners array<long>")
 
 
 def similar(left: np.ndarray, right: np.ndarray) -> bool:
@@ -311,7 +343,7 @@ def points(sets: DataFrame) -> DataFrame:
     """The counts by group of each set: node, n_shingles and counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [group_counts(unpack(packed)).tobytes() for packed in batch.column(2).to_pylist()]
+            counts = [group_counts(unpack(packed)) for packed in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.binary())], ["node", "n_shingles", "counts"])
 
     return sets.select("node", "n_shingles", "packed").mapInArrow(run, "node long, n_shingles long, counts binary")
@@ -328,7 +360,7 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     collect = F.collect_list(F.struct("node", "component", "n_shingles", "counts")).alias("members")
 
     once = members.join(light, "node").withColumn("component", F.col("node")).groupBy("key", "part").agg(collect)
-    pairs = stored(candidates(once, True).select("a", F.col("partners")[0].alias("b")), "pairs")
+    pairs = stored(likeliest(once), "pairs")
     links = stored(verified(pairs, sets), "links")
     groups = components(links)
 
@@ -340,7 +372,7 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     again = (placed.join(mixed, "key").withColumn("part", F.explode(F.when(
         F.col("component") == F.col("main"), F.array("part")).otherwise(F.col("parts"))))
         .join(light, "node").groupBy("key", "part").agg(collect))
-    rest = stored(candidates(again, False), "partners")
+    rest = stored(candidates(again), "partners")
     nodes = rest.select(F.col("a").alias("node")).union(rest.select(F.explode("partners")))
     more = stored(verified_tiles(rest, nodes, sets), "links")
     sets.unpersist()

@@ -100,13 +100,30 @@ def test_groups_equal_those_of_all_pairs(documents):
     assert [found[3 * i]["n_shingles"] for i in range(len(sets))] == list(map(len, sets))
 
 
+def test_copies_alike_only_to_their_original_are_one_group(spark):
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 40):
+        copy = list(original)
+        for at in rng.sample(range(10, 190), 5):
+            copy[at] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    sets = [set(zip(*(text.split()[k:] for k in range(5)))) for _, text in rows]
+    alike = lambda a, b: 100 * len(a & b) >= 75 * len(a | b)
+    assert all(alike(sets[0], s) for s in sets) and not any(alike(a, b) for a in sets[1:20] for b in sets[20:])
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_tree_finds_every_similar_set():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 10 ** 9, 60)
     sets = [np.unique(np.r_[base[:rng.integers(30, 60)], rng.integers(0, 10 ** 9, rng.integers(0, 20))]) for _ in range(120)]
-    tree = shingle_join.CountTree(np.array([shingle_join.group_counts(s) for s in sets]).astype(int), np.array(list(map(len, sets))))
-    for s in sets:
-        near = set(tree.near(shingle_join.group_counts(s).astype(int), len(s))[0].tolist())
+    sets += [np.arange(i, 300_000 + i) for i in (0, 10_000)]  # more than a byte holds in each group
+    tree = shingle_join.CountTree(shingle_join.points_of([shingle_join.group_counts(s) for s in sets]), np.array(list(map(len, sets))))
+    for i, s in enumerate(sets):
+        near = set(tree.near(i, len(s))[0].tolist())
         assert {i for i, other in enumerate(sets) if shingle_join.similar(s, other)} <= near
 
 
