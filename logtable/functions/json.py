@@ -176,6 +176,16 @@ def field_of(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, "$." + _path_key(name), "variant")
 
 
+# Up to and including the next number outside strings: what precedes it, and the number.
+NEXT_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+
+def literal_members(text: Column, members: Sequence[str]) -> Column:
+    """Members of a strict JSON object as text, numbers as they are written (1.50, 1e3)."""
+    schema = T.StructType([T.StructField(m, T.StringType()) for m in members])
+    return F.from_json(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'), schema, STRICT_OPTIONS)
+
+
 def _path_key(name: str) -> str:
     if name.isidentifier():
         return name

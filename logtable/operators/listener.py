@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtable.functions.json import scalar_text, with_members
+from logtable.functions.json import literal_members, scalar_text, with_members
 from logtable.sources.records import record_text
 
 # Declared members of an entity change record.
@@ -21,7 +21,7 @@ def listener_rows(records: DataFrame) -> DataFrame:
 
     A record is ok when its value is one complete strict JSON object whose
     declared scalar members are strings, numbers or booleans (non-strings keep
-    their JSON text) and whose amount is a number, each when present; missing
+    their JSON text as written) and whose amount is a number, each when present; missing
     or null members give null and unknown members are ignored.
     """
     r = records.select("partition", "offset", F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
@@ -40,9 +40,12 @@ def listener_rows(records: DataFrame) -> DataFrame:
     status = F.when(F.col("value").isNull(), "tombstone").when(F.col("error").isNull(), "ok").otherwise("rejected")
     s = s.withColumn("status", status)
     is_ok = F.col("status") == "ok"
+    numbers = F.array_contains(F.array(*[F.coalesce(kind(f), F.lit("")) for f in SCALARS]), "number")
+    s = s.withColumn("literals", F.when(is_ok & numbers, literal_members(F.col("value"), SCALARS)))
 
     def scalar(name):
-        text = scalar_text(F.col(f"j_{name}"), kind(name), missing=None)
+        text = F.when(kind(name) == "number", F.col("literals")[name]).otherwise(
+            scalar_text(F.col(f"j_{name}"), kind(name), missing=None))
         return F.when(is_ok & (kind(name) != "null"), text)
 
     amount = F.when(is_ok & (kind("amount") == "number"), F.variant_get(F.col("j_amount"), "$", "double"))

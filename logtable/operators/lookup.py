@@ -1,7 +1,7 @@
 """Re-keying by a JSON field and dictionary lookups.
 
-Dictionaries and provider tables are joined with a broadcast only after a
-bounded row count proves them small; beyond that bound the join shuffles.
+Spark picks each join by the size in bytes of the dictionary or provider table:
+a small one is broadcast, a large one is shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from logtable.functions.json import scalar_text, with_members
 
 DEFAULT_LOOKUP_VALUE = "defaultLookupValue"
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def with_derived_key(records: DataFrame, value: Column | str, field: str,
@@ -31,16 +29,6 @@ def with_derived_key(records: DataFrame, value: Column | str, field: str,
     return j.withColumn(out, key).drop("_dk_ok", f"_dk_{field}", f"_dk_{field}_kind")
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the table turns out to be large; large tables join by shuffle.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def unique_dictionary(dim: DataFrame, key: str, value: str) -> DataFrame:
     """One entry per key (a map holds one value per key); an entry holding
     null stays null. Repeated keys keep their smallest value."""
@@ -49,27 +37,23 @@ def unique_dictionary(dim: DataFrame, key: str, value: str) -> DataFrame:
 
 def lookup_with_default(records: DataFrame, dictionary: DataFrame, on: str, out: str,
                         dict_key: str = "lookup_key", dict_value: str = "lookup_value",
-                        default: str = DEFAULT_LOOKUP_VALUE,
-                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                        default: str = DEFAULT_LOOKUP_VALUE) -> DataFrame:
     """Add ``out``: the dictionary value for column ``on`` (exact text), or
     ``default`` when the dictionary has no such key. A null entry stays null,
     which is why a match flag and not ``coalesce`` decides."""
     d = unique_dictionary(dictionary.select(dict_key, dict_value), dict_key, dict_value)
     d = d.select(F.col(dict_key).alias("_lk"), F.col(dict_value).alias("_lv"), F.lit(True).alias("_hit"))
-    d = sized_broadcast(d, max_broadcast_rows)
     j = records.join(d, records[on] == d["_lk"], "left")
     return j.withColumn(out, F.when(F.col("_hit"), F.col("_lv")).otherwise(F.lit(default))).drop("_lk", "_lv", "_hit")
 
 
 def provider_lookup(records: DataFrame, provider: DataFrame, on: str,
-                    provider_key: str = "symbol", provider_value: str = "payload",
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    provider_key: str = "symbol", provider_value: str = "payload") -> DataFrame:
     """Ask a provider table by column ``on``: adds ``payload`` (null when the
     provider has no answer) and ``provider_hit`` (true when it has a row, even
     with a null payload)."""
     p = unique_dictionary(provider.select(provider_key, provider_value), provider_key, provider_value)
     p = p.select(F.col(provider_key).alias("_pk"), F.col(provider_value).alias("payload"),
                  F.lit(True).alias("_hit"))
-    p = sized_broadcast(p, max_broadcast_rows)
     j = records.join(p, records[on] == p["_pk"], "left")
     return j.withColumn("provider_hit", F.coalesce(F.col("_hit"), F.lit(False))).drop("_pk", "_hit")

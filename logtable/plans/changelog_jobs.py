@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtable.functions.text import escape_quotes
 from logtable.operators import changelog as cl
 from logtable.operators import listener
-from logtable.operators.lookup import lookup_with_default, sized_broadcast, with_derived_key
+from logtable.operators.lookup import lookup_with_default, with_derived_key
 from logtable.session import configure
 from logtable.sources.records import read_table, record_text
 
@@ -155,7 +155,7 @@ def derived_key_usage(spark: SparkSession, base: str, field: str = KEY_FIELD) ->
     usage = pairs.groupBy("derived_key").agg(F.sum("n").alias("records"),
                                              F.count(F.lit(1)).alias("source_keys"))
     known = read_table(spark, base, LOOKUP_TABLE).select(F.col("lookup_key").alias("_k")).distinct()
-    k = sized_broadcast(known.withColumn("_m", F.lit(True)))
+    k = known.withColumn("_m", F.lit(True))
     j = usage.join(k, usage["derived_key"] == k["_k"], "left")
     return j.select("derived_key", "records", "source_keys",
                     F.coalesce(F.col("_m"), F.lit(False)).alias("matched"))

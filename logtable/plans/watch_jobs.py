@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtable.operators import changelog as cl
-from logtable.operators.lookup import provider_lookup, sized_broadcast
+from logtable.operators.lookup import provider_lookup
 from logtable.session import configure
 from logtable.sinks.handlers import call_provider
 from logtable.sources.records import read_table, record_text
@@ -66,7 +66,7 @@ def watch_subscribers_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     counts = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("subscribers"))
     known = read_table(spark, base, MARKET_DATA).select(F.col("symbol").alias("_s")).distinct() \
         .withColumn("_k", F.lit(True))
-    j = counts.join(sized_broadcast(known), counts["symbol"] == F.col("_s"), "left")
+    j = counts.join(known, counts["symbol"] == F.col("_s"), "left")
     return j.select("symbol", "subscribers", F.coalesce(F.col("_k"), F.lit(False)).alias("known"))
 
 
@@ -74,11 +74,12 @@ def external_lookup(watch: DataFrame, provider_factory: Callable[[], Callable[[s
                     max_concurrency: int = 8, timeout_s: float = 30.0) -> DataFrame:
     """Enrich the current watch table by calling an external market-data service.
 
-    The table is reduced to one row per subscriber first, so the service is
-    asked once per subscriber; calls run concurrently inside each task with a
-    timeout, and the answers are stored as ``payload`` and ``provider_hit``.
+    The service is asked once for each symbol that anyone watches now; calls run
+    concurrently inside each task with a timeout, and every subscriber gets the
+    answer for its symbol as ``payload`` and ``provider_hit``.
     """
     t = watch_table(watch).select("subscriber", "symbol")
-    schema = "subscriber string, symbol string, payload string, provider_hit boolean"
-    return call_provider(t, provider_factory, "symbol", schema, max_concurrency=max_concurrency,
-                         timeout_s=timeout_s)
+    answers = call_provider(t.select("symbol").distinct(), provider_factory, "symbol",
+                            "symbol string, payload string, provider_hit boolean",
+                            max_concurrency=max_concurrency, timeout_s=timeout_s)
+    return t.join(answers, "symbol").select("subscriber", "symbol", "payload", "provider_hit")

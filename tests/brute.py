@@ -207,8 +207,10 @@ def tolerant_json_listener(base):
             out.add((r["partition"], r["offset"], "rejected", None, None, None, None, None))
             continue
 
+        written = json.loads(text(r["value"]), parse_int=str, parse_float=str)
+
         def s(f):
-            v = o.get(f)
+            v = written.get(f)
             return None if v is None else as_text(v)
         a = o.get("amount")
         out.add((r["partition"], r["offset"], "ok", s("fieldName"), s("op"),

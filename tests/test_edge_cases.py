@@ -177,7 +177,7 @@ def test_envelopes_alerts_and_rules(spark):
         "message_id long, data map<string,string>")
     for stats in (None, msgs):
         rules = alerts.rules_from_conditions(conds, stats)
-        m = alerts.match_rules(msgs, rules, alerts.max_conditions(conds))
+        m = alerts.match_rules(msgs, rules)
         assert sorted(r.message_id for r in m.collect()) == [1, 2]
 
 
@@ -231,3 +231,15 @@ def test_large_prices_print_in_full(spark):
     rows = spark.createDataFrame([(1e18,), (-1e18,), (9e13,)], "p double")
     got = [r[0] for r in rows.select(price_message(F.lit("S"), F.col("p"))).collect()]
     assert [g.split('"')[7] for g in got] == ["1000000000000000000.0", "-1000000000000000000.0", "90000000000000.0"]
+
+
+def test_listener_keeps_numbers_as_written(spark):
+    from logtable.operators.listener import listener_rows
+
+    values = ['{"fieldName":1.50,"op":1e3,"note":"7 \\"8\\" 9.0","amount":2.0}', '{"x":[1,-2.0],"fieldName":-0,"updatedBy":true,"fieldName":12345678901234567890.10}',
+              '{"fieldName":"1.50","op":null}', '{"fieldName":1.50}}']
+    df = spark.createDataFrame([(0, i, b"k", bytearray(v.encode())) for i, v in enumerate(values)],
+                               "partition int, offset long, key binary, value binary")
+    got = [(r.status, r.field_name, r.op, r.updated_by, r.note) for r in listener_rows(df).orderBy("offset").collect()]
+    assert got == [("ok", "1.50", "1e3", None, '7 "8" 9.0'), ("ok", "12345678901234567890.10", None, "true", None),
+                   ("ok", "1.50", None, None, None), ("rejected", None, None, None, None)]

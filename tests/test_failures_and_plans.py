@@ -71,7 +71,7 @@ def test_failing_provider_or_handler_fails_the_job(spark):
 def test_lookup_broadcasts_the_dictionary_and_flagship_stays_in_the_jvm(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     recs = spark.createDataFrame([("a",), ("b",)], "k string")
-    dictionary = spark.createDataFrame([("a", "A")], "lookup_key string, lookup_value string")
+    dictionary = spark.read.parquet(os.path.join(base, "lookup_entries.parquet"))
     plan = _plan(lookup_with_default(recs, dictionary, "k", "v"))
     assert "BroadcastHashJoin" in plan
     flagship = _plan(changelog_jobs.rekey_lookup_latest(spark, base))
@@ -81,20 +81,37 @@ def test_lookup_broadcasts_the_dictionary_and_flagship_stays_in_the_jvm(spark, d
     assert "ReadSchema: struct<key:binary,value:binary>" in scan
 
 
-def test_broadcast_only_within_the_bound(spark):
+def test_lookup_join_is_chosen_by_size(spark):
     from logtable.operators.lookup import lookup_with_default
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    recs = spark.createDataFrame([(str(i),) for i in range(50)], "k string")
+    dictionary = spark.range(20).selectExpr("string(id) AS lookup_key", "'v' AS lookup_value")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        recs = spark.createDataFrame([(str(i),) for i in range(50)], "k string")
-        dictionary = spark.createDataFrame([(str(i), "v") for i in range(20)], "lookup_key string, lookup_value string")
-        small = _plan(lookup_with_default(recs, dictionary, "k", "v", max_broadcast_rows=100))
-        large = _plan(lookup_with_default(recs, dictionary, "k", "v", max_broadcast_rows=10))
-        assert "BroadcastHashJoin" in small
-        assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
-        got = {r.k: r.v for r in lookup_with_default(recs, dictionary, "k", "v", max_broadcast_rows=10).collect()}
-        assert got == {str(i): ("v" if i < 20 else "defaultLookupValue") for i in range(50)}
+        for limit, join in (("10g", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            found = lookup_with_default(recs, dictionary, "k", "v")
+            assert join in _plan(found)
+            assert {r.k: r.v for r in found.collect()} == {str(i): ("v" if i < 20 else "defaultLookupValue") for i in range(50)}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_building_queries_runs_no_jobs(spark, data_root):
+    from logtable.plans import alert_jobs, watch_jobs
+
+    base = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{base}/tag_messages.parquet")
+    context = spark.sparkContext
+    context.setJobGroup("building", "queries that are built and not run")
+    try:
+        alert_jobs.alert_rule_match(spark, base)
+        changelog_jobs.derived_key_usage(spark, base)
+        watch_jobs.watch_subscribers_per_symbol(spark, base)
+        # Reading a Parquet schema is a job of one task; nothing else may run.
+        jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("building")]
+        stages = [context.statusTracker().getStageInfo(s) for job in jobs if job for s in job.stageIds]
+        assert all(stage.numTasks == 1 for stage in stages if stage) and len(jobs) <= 6
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
