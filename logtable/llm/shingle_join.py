@@ -34,7 +34,7 @@ SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 40  # of each shingle, for comparing two sets
 GROUPS = 64
-FINE_GROUPS = 1024  # a multiple of GROUPS
+FINE_GROUPS = (128, 512)  # in the first and the second pass; multiples of GROUPS
 LOAD_BITS = 18
 BLOCK = 2000
 LEAF = 16
@@ -67,16 +67,16 @@ def unpack(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.int64)
 
 
-def group_counts(values: np.ndarray) -> bytes:
+def group_counts(values: np.ndarray, groups: int) -> bytes:
     """How many values fall into each fine group, in one byte a group where that is enough."""
-    counts = np.bincount(values % FINE_GROUPS, minlength=FINE_GROUPS)
+    counts = np.bincount(values % groups, minlength=groups)
     return counts.astype("<u1" if counts.max() < 256 else "<u4").tobytes()
 
 
-def points_of(counts: list[bytes]) -> np.ndarray:
+def points_of(counts: list[bytes], groups: int) -> np.ndarray:
     """The rows that ``group_counts`` made."""
-    wide = any(len(c) > FINE_GROUPS for c in counts)
-    return np.array([np.frombuffer(c, "<u4" if len(c) > FINE_GROUPS else "<u1") for c in counts], "<u4" if wide else "<u1")
+    wide = any(len(c) > groups for c in counts)
+    return np.array([np.frombuffer(c, "<u4" if len(c) > groups else "<u1") for c in counts], "<u4" if wide else "<u1")
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -204,12 +204,11 @@ class CountTree:
         return found[fits], bound[fits]
 
 
-def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, CountTree]]:
+def trees(batch: pa.RecordBatch, groups: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, CountTree]]:
     """Of each block its nodes, their components and sizes, and the tree of their points."""
-    for batch in batches:
-        for members in batch.column(0).to_pylist():
-            node, component, size = (np.array([m[name] for m in members]) for name in ("node", "component", "n_shingles"))
-            yield node, component, size, CountTree(points_of([m["counts"] for m in members]), size)
+    for members in batch.column(0).to_pylist():
+        node, component, size = (np.array([m[name] for m in members]) for name in ("node", "component", "n_shingles"))
+        yield node, component, size, CountTree(points_of([m["counts"] for m in members], groups), size)
 
 
 def likeliest(blocks: DataFrame) -> DataFrame:
@@ -218,7 +217,7 @@ def likeliest(blocks: DataFrame) -> DataFrame:
     Blocks hold (node, component, n_shingles, counts).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, _, size, tree in trees(batches):
+        for node, _, size, tree in (block for batch in batches for block in trees(batch, FINE_GROUPS[0])):
             found = []
             for i, a in enumerate(node.tolist()):
                 near, bound = tree.near(i, size[i])
@@ -244,17 +243,18 @@ def candidates(blocks: DataFrame) -> DataFrame:
     Blocks hold (node, component, n_shingles, counts).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, component, size, tree in trees(batches):
-            groups, sizes = np.unique(component, return_counts=True)
-            main = component == groups[sizes.argmax()]  # has no pairs within, so the others ask for all
-            found = {}
-            for i in np.flatnonzero(~main):
-                near, _ = tree.near(i, size[i])
-                other = (component[near] != component[i]) & ((node[near] < node[i]) | main[near])  # each pair once
-                if other.any():
-                    found[int(node[i])] = node[near[other]]
+        for batch in batches:
+            found: dict[int, set[int]] = {}
+            for node, component, size, tree in trees(batch, FINE_GROUPS[1]):
+                groups, sizes = np.unique(component, return_counts=True)
+                main = component == groups[sizes.argmax()]  # has no pairs within, so the others ask for all
+                for i in np.flatnonzero(~main):
+                    near, _ = tree.near(i, size[i])
+                    other = (component[near] != component[i]) & ((node[near] < node[i]) | main[near])  # each pair once
+                    if other.any():
+                        found.setdefault(int(node[i]), set()).update(node[near[other]].tolist())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["a", "partners"])
+                [pa.array(found, pa.int64()), pa.array(map(list, found.values()), pa.list_(pa.int64()))], ["a", "partners"])
 
     return blocks.select("members").mapInArrow(run, "a long, partners array<long>")
 
@@ -339,11 +339,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     return grouped(found, blocks)
 
 
-def points(sets: DataFrame) -> DataFrame:
+def points(sets: DataFrame, groups: int) -> DataFrame:
     """The counts by group of each set: node, n_shingles and counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [group_counts(unpack(packed)) for packed in batch.column(2).to_pylist()]
+            counts = [group_counts(unpack(packed), groups) for packed in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.binary())], ["node", "n_shingles", "counts"])
 
     return sets.select("node", "n_shingles", "packed").mapInArrow(run, "node long, n_shingles long, counts binary")
@@ -356,10 +356,9 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     # They stay dealt by node for the joins below, and are made anew from ``found`` where an executor is lost.
     sets = (narrowed(found, members).join(members.select("node").distinct(), "node", "left_semi")
             .select("node", "n_shingles", "packed").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY))
-    light = stored(points(sets), "points")
     collect = F.collect_list(F.struct("node", "component", "n_shingles", "counts")).alias("members")
 
-    once = members.join(light, "node").withColumn("component", F.col("node")).groupBy("key", "part").agg(collect)
+    once = members.join(points(sets, FINE_GROUPS[0]), "node").withColumn("component", F.col("node")).groupBy("key", "part").agg(collect)
     pairs = stored(likeliest(once), "pairs")
     links = stored(verified(pairs, sets), "links")
     groups = components(links)
@@ -371,7 +370,7 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     # The largest group of a key stays where it is, and all others come to each of its parts.
     again = (placed.join(mixed, "key").withColumn("part", F.explode(F.when(
         F.col("component") == F.col("main"), F.array("part")).otherwise(F.col("parts"))))
-        .join(light, "node").groupBy("key", "part").agg(collect))
+        .join(points(sets, FINE_GROUPS[1]), "node").groupBy("key", "part").agg(collect))
     rest = stored(candidates(again), "partners")
     nodes = rest.select(F.col("a").alias("node")).union(rest.select(F.explode("partners")))
     more = stored(verified_tiles(rest, nodes, sets), "links")

@@ -121,7 +121,7 @@ def test_tree_finds_every_similar_set():
     base = rng.integers(0, 10 ** 9, 60)
     sets = [np.unique(np.r_[base[:rng.integers(30, 60)], rng.integers(0, 10 ** 9, rng.integers(0, 20))]) for _ in range(120)]
     sets += [np.arange(i, 300_000 + i) for i in (0, 10_000)]  # more than a byte holds in each group
-    tree = shingle_join.CountTree(shingle_join.points_of([shingle_join.group_counts(s) for s in sets]), np.array(list(map(len, sets))))
+    tree = shingle_join.CountTree(shingle_join.points_of([shingle_join.group_counts(s, 256) for s in sets], 256), np.array(list(map(len, sets))))
     for i, s in enumerate(sets):
         near = set(tree.near(i, len(s))[0].tolist())
         assert {i for i, other in enumerate(sets) if shingle_join.similar(s, other)} <= near
