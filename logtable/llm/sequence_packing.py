@@ -11,17 +11,21 @@ a length shared by most pieces is never ranked in one place.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtable.llm.tables import stored
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+PLAIN = "[!-~\u00a1-\u00ff]+"  # visible characters of Latin-1
 PLAN = "length long, from_rank long, to_rank long, copies long, first_sequence long, first_offset long"
 
 
@@ -98,27 +102,41 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 class WordCache:
-    """Token ids by a ``tokenizers`` vocabulary that drops white space.
+    """Token ids by a ``tokenizers`` vocabulary that drops white space and ignores case.
 
     Such a vocabulary encodes what lies between spaces by itself, so each
-    distinct word is encoded once and then looked up.
+    distinct word is encoded once and then looked up. A new word is first cut
+    by the vocabulary's own pattern into letters, digits and signs, which many
+    new words share.
     """
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
+        self.parts = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        special = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.plain = re.compile(f"(?!.*(?:{special or '(?!)'})){PLAIN}").fullmatch
         self.ids: dict[str, bytes] = {}
+        self.part_ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split, ids = [re.sub(r"[\n\t\r]", " ", text).split(" ") for text in texts], self.ids
-        if len(ids) > CACHED_WORDS:
-            ids.clear()
-        new = list({word for words in split for word in words if word not in ids})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            ids[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        for known in (self.ids, self.part_ids):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+        self.learn(set().union(*split).difference(self.ids))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+
+    def learn(self, words: set[str]) -> None:
+        # Lower case and normal forms can't move the cuts of a plain word.
+        cut = {word: self.parts(word.lower()) if self.plain(word) else [word] for word in words}
+        new = list(set().union(*cut.values()).difference(self.part_ids))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.part_ids[part] = np.array(found.ids, "<u4").tobytes()
+        for word, parts in cut.items():
+            self.ids[word] = b"".join(map(self.part_ids.__getitem__, parts))
 
 
 _ready: dict[bytes, WordCache] = {}
