@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+UNFINISHED = re.compile("<[a-zA-Z/!?]")  # the start of a tag, where no end follows
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
@@ -67,7 +68,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 path.pop()
             named = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(token[4])))) if token[4] else ""
             path.append(f"{name}.{named}" if named else name)
-    text.append(page[at:].split("<")[0])
+    cut = UNFINISHED.search(page, max(at, page.rfind(">") + 1))
+    text.append(page[at:cut.start() if cut else len(page)])
     yield from flush()
 
 

@@ -15,10 +15,16 @@ def test_articles_come_without_what_surrounds_them(spark):
     found = {r["page_id"]: r for r in page_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for i in range(4):
         assert found[i]["text"] == f"Head {i} One & two{i} next line last"
-    assert [found[i]["text"] for i in (4, 5)] == ["", "only this"]
+    assert [found[i]["text"] for i in (4, 5, 6)] == ["", "only this", "plain < text"]
     assert all(r["n_chars"] == len(r["text"]) for r in found.values()) and len(found) == 7
 
 
+def test_text_after_the_last_tag_is_kept():
+    pages = {"if a < b then c > d": "if a < b then c > d", "<p>one</p><p>1 < 2, the end": "one 1 < 2, the end",
+             "<p>x < y and <a href='/cut": "x < y and", "<p>last</": "last", "a <": "a <"}
+    assert {page: " ".join(text for _, text, _ in page_templates.blocks(page)) for page in pages} == pages
+
+
 def test_recall_against_all_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))
