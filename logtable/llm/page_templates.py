@@ -11,6 +11,7 @@ the host, each slot's text and the part of it in links tell its role.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections import defaultdict
@@ -30,6 +31,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 # Elements that an opening tag of the same kind closes.
 REPEATED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 ASIDE_ELEMENTS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
+# Elements whose names describe the page or the article, and not a part beside it.
+WHOLE_ELEMENTS = {"html", "body", "main", "article"}
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|navigation|breadcrumbs?|header|masthead|footer|sidebar|"
                          r"comments?|disqus|replies|respond|related|recommended|share|sharing|social|cookies?|consent|notice|popup|modal|newsletter|"
                          r"subscribe|login|search|widget|complementary|contentinfo|pagination|pager|tags?)(?:$|[\s_-])", re.I)
@@ -73,21 +76,42 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from flush()
 
 
-def aside(element: str) -> bool:
-    """Whether an element's own name says that it isn't main text."""
+@functools.lru_cache(100_000)
+def role(element: str) -> str:
+    """"aside" for an element that never holds main text, "named" for one whose name hints at that, else ""."""
     name, _, named = element.partition(".")
-    return name in ASIDE_ELEMENTS or bool(named and ASIDE_NAMES.search(named))
+    if name in ASIDE_ELEMENTS:
+        return "aside"
+    return "named" if named and name not in WHOLE_ELEMENTS and ASIDE_NAMES.search(named) else ""
+
+
+def named_parts(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[dict[str, int], int]:
+    """The characters of text in each element whose name hints at a part beside the article, and in the whole page."""
+    parts, total = defaultdict(int), 0
+    for path, text, _ in found:
+        roles = [role(x) for x in path]
+        if "aside" not in roles:
+            total += len(text)
+            for i, kind in enumerate(roles):
+                if kind:
+                    parts["/".join(path[:i + 1])] += len(text)
+    return parts, total
 
 
 def occurrences(pages: DataFrame) -> DataFrame:
-    """Per host and element: the hash of its occurrence vector, its pages, and the text and link characters right in it."""
+    """Per host and element: the hash of its occurrence vector, its pages, and the text and link characters right in it.
+
+    For elements with a telling name also all text in them (``held``), and that of the pages they are on (``beside``).
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total: dict = defaultdict(lambda: [0, 0, 0, 0, 0])
+            total: dict = defaultdict(lambda: [0] * 7)
             for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns)):
                 found: dict = defaultdict(lambda: [0, 0, 0])
                 before: tuple[str, ...] = ()
-                for path, text, linked in blocks(page or ""):
+                parsed = list(blocks(page or ""))
+                parts, whole = named_parts(parsed)
+                for path, text, linked in parsed:
                     same = next((i for i, (a, b) in enumerate(zip(path, before)) if a != b), min(len(path), len(before)))
                     for i in range(same, len(path)):
                         found["/".join(path[:i + 1])][0] += 1
@@ -102,34 +126,41 @@ def occurrences(pages: DataFrame) -> DataFrame:
                     row[2] += times == 1
                     row[3] += size
                     row[4] += linked
+                    if element in parts:
+                        row[5] += parts[element]
+                        row[6] += whole
             rows = [(*key, *row) for key, row in total.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(7)],
-                ["host", "element", "vector", "pages", "once", "size", "linked"])
+                [pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(9)],
+                ["host", "element", "vector", "pages", "once", "size", "linked", "held", "beside"])
 
     return (pages.select("host", "page_id", "html").mapInArrow(
-        run, "host string, element string, vector long, pages long, once long, size long, linked long")
-        .groupBy("host", "element").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "once", "size", "linked"))))
+        run, "host string, element string, vector long, pages long, once long, size long, linked long, held long, beside long")
+        .groupBy("host", "element").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "once", "size", "linked", "held", "beside"))))
 
 
 def templates(found: DataFrame) -> DataFrame:
-    """Per host the elements of its template, and those whose slots are mostly links."""
+    """Per host the elements of its template, those whose slots are mostly links, and the named ones that hold the smaller part of the text."""
     # A class is valid if its elements are on most of the pages that have any, once each; it needs two pages to show.
     classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.min(F.col("once") / F.col("pages")).alias("once"),
-                                                  F.collect_list(F.struct("element", "size", "linked")).alias("elements"))
+                                                  F.collect_list(F.struct("element", "size", "linked", "held", "beside")).alias("elements"))
     most = classes.groupBy("host").agg(F.max("pages").alias("most"))
     valid = (F.col("pages") >= 2) & (2 * F.col("pages") >= F.col("most")) & (F.col("once") > 0.9)
     return (classes.join(most, "host").filter(valid).select("host", F.explode("elements").alias("x"))
             .groupBy("host").agg(F.collect_list("x.element").alias("template"),
-                                 F.collect_list(F.when(2 * F.col("x.linked") > F.col("x.size"), F.col("x.element"))).alias("menus")))
+                                 F.collect_list(F.when(2 * F.col("x.linked") > F.col("x.size"), F.col("x.element"))).alias("menus"),
+                                 F.collect_list(F.when(2 * F.col("x.held") < F.col("x.beside"), F.col("x.element"))).alias("sides")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the text of the article, with its length in characters.
 
     Takes page_id, url and html. Text in menus, headers, footers, adverts,
-    forms, comments and the like is left out, by the name of an element that
-    holds it or because its slot holds mostly links all over the host. If a page
+    forms, comments and the like is left out, by the element that holds it or
+    because its slot holds mostly links all over the host. A class, id or role
+    that hints at such a part counts only where the element holds less than half
+    of the text, on all pages of the host if it belongs to their template and
+    else on its page; "no-sidebar" or "tag-x" may name the article. If a page
     has an article or main element outside these, only text in such elements
     counts. Character references are decoded, white space within a block becomes
     one space, and blocks are joined by one space. A page without html has an
@@ -141,10 +172,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, template, menus in zip(*(c.to_pylist() for c in batch.columns[2:])):
-                template, menus, kept, inner = set(template or ()), set(menus or ()), [], []
-                for path, text, _ in blocks(page or ""):
-                    if any(map(aside, path)):
+            for page, template, menus, sides in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                template, menus, sides, kept, inner = set(template or ()), set(menus or ()), set(sides or ()), [], []
+                parsed = list(blocks(page or ""))
+                parts, whole = named_parts(parsed)
+                sides |= {x for x, size in parts.items() if x not in template and 2 * size < whole}
+                for path, text, _ in parsed:
+                    roles = [role(x) for x in path]
+                    if "aside" in roles or any(kind and "/".join(path[:i + 1]) in sides for i, kind in enumerate(roles)):
                         continue
                     slot = next((s for i in range(len(path), 0, -1) if (s := "/".join(path[:i])) in template), "")
                     article = any(x.split(".")[0] in ("article", "main") for x in path)
@@ -154,5 +189,5 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 
-    return (placed.join(known, "host", "left").select("page_id", "url", "html", "template", "menus")
+    return (placed.join(known, "host", "left").select("page_id", "url", "html", "template", "menus", "sides")
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))

@@ -19,6 +19,18 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values()) and len(found) == 7
 
 
+def test_names_of_the_page_and_the_article_exclude_nothing(spark):
+    shapes = ['<html class="has-header"><body class="no-sidebar"><article class="post type-post tag-politics"><p>{0}</p></article>{1}',
+              '<body class="no-sidebar"><div class="post tag-politics"><p>{0}</p></div>{1}',
+              '<body><div id="page" class="has-sidebar"><div class="text"><p>{0}</p></div>{1}</div>',
+              '<body class="search"><main class="widget"><p>{0}</p>{1}</main>']
+    side = '<div class="sidebar"><p>Seen {0}</p></div><div id="comments"><p>Nice {0}</p></div>'
+    rows = [(10 * host + i, f"http://h{host}.example/{i}", shape.format(f"The council of town {i} met again", side.format(i)))
+            for host, shape in enumerate(shapes) for i in range(1 if host == 3 else 4)]
+    found = page_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"The council of town {i % 10} met again" for i, _, _ in rows}
+
+
 def test_text_after_the_last_tag_is_kept():
     pages = {"if a < b then c > d": "if a < b then c > d", "<p>one</p><p>1 < 2, the end": "one 1 < 2, the end",
              "<p>x < y and <a href='/cut": "x < y and", "<p>last</": "last", "a <": "a <"}
