@@ -1,12 +1,14 @@
 """The main text of web pages from the template that pages of a host share.
 
 Pages of one host are filled into the same template, so its tokens occur equally
-often on each page. Markup elements, named by their place and class, are grouped
-into classes with the same vector of occurrences over the host's pages; the
-vector is kept as an exclusive-or of hashes, which pages can be added to in any
-order. The elements of the class that is on most pages, once each, nest into the
-template, and text belongs to the slot of its innermost template element. Over all pages of
-the host, each slot's text and the part of it in links tell its role.
+often on each page. Markup elements, named by their place and class, and blocks of
+text are grouped into classes with the same vector of occurrences over the host's
+pages; the vector is kept as an exclusive-or of hashes, which pages can be added to
+in any order. Text that nearly all pages of a host have in the same place belongs to
+the template, too, and a part that holds nothing else is no page's own. The elements
+of the class that is on most pages, once each, nest into the template, and text
+belongs to the slot of its innermost template element. Over all pages of the host,
+each slot's text and the part of it in links tell its role.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements that an opening tag of the same kind closes.
 REPEATED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+PARAGRAPHS = {"p", "li", "dt", "dd", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"}
 ASIDE_ELEMENTS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 # Elements whose names describe the page or the article, and not a part beside it.
 WHOLE_ELEMENTS = {"html", "body", "main", "article"}
@@ -38,16 +41,24 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo
                          r"subscribe|login|search|widget|complementary|contentinfo|pagination|pager|tags?)(?:$|[\s_-])", re.I)
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The text blocks of a page in order: path of open elements, text, characters in links."""
+Block = tuple[tuple[str, ...], str, int, int]
+
+
+def blocks(page: str) -> Iterator[Block]:
+    """The text blocks of a page in order: path of open elements, text, characters in links, number of the part that holds it.
+
+    A part is what an element holds itself or in plain paragraphs, list items and the like.
+    """
     path: list[str] = []
+    opened: list[int] = []  # where each element of the path starts
     text, linked, at = [], 0, 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def flush() -> Iterator[Block]:
         nonlocal text, linked
         whole = " ".join(html.unescape("".join(text)).split())
         if whole:
-            yield tuple(x for x in path if x.split(".")[0] not in INLINE), whole, linked
+            part = next((n for x, n in zip(reversed(path), reversed(opened)) if x not in PARAGRAPHS and x.split(".")[0] not in INLINE), -1)
+            yield tuple(x for x in path if x.split(".")[0] not in INLINE), whole, linked, part
         text, linked = [], 0
 
     for token in TOKEN.finditer(page):
@@ -61,16 +72,19 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if token[2]:
             for i in range(len(path) - 1, -1, -1):
                 if path[i].split(".")[0] == name:
-                    del path[i:]
+                    del path[i:], opened[i:]
                     break
         elif name not in VOID:
             if name not in INLINE:
                 while path and path[-1].split(".")[0] in INLINE:  # inline elements left open end with their block
                     path.pop()
+                    opened.pop()
             if name in REPEATED and path and path[-1].split(".")[0] == name:
                 path.pop()
+                opened.pop()
             named = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(token[4])))) if token[4] else ""
             path.append(f"{name}.{named}" if named else name)
+            opened.append(token.start())
     cut = UNFINISHED.search(page, max(at, page.rfind(">") + 1))
     text.append(page[at:cut.start() if cut else len(page)])
     yield from flush()
@@ -85,10 +99,10 @@ def role(element: str) -> str:
     return "named" if named and name not in WHOLE_ELEMENTS and ASIDE_NAMES.search(named) else ""
 
 
-def named_parts(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[dict[str, int], int]:
+def named_parts(found: list[Block]) -> tuple[dict[str, int], int]:
     """The characters of text in each element whose name hints at a part beside the article, and in the whole page."""
     parts, total = defaultdict(int), 0
-    for path, text, _ in found:
+    for path, text, *_ in found:
         roles = [role(x) for x in path]
         if "aside" not in roles:
             total += len(text)
@@ -98,20 +112,34 @@ def named_parts(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[dict[str
     return parts, total
 
 
+def text_token(path: tuple[str, ...], text: str) -> str:
+    """A block of text in its place, as short as a hash; no element's name starts like it."""
+    return "#" + xxhash.xxh64_hexdigest("/".join(path) + "\n" + text)
+
+
+def own_text(found: list[Block]) -> int:
+    """A hash of the text outside parts that elements or names tell apart, equal for copies of an article."""
+    plain = [text for path, text, *_ in found if not any(map(role, path))]
+    return xxhash.xxh64_intdigest("\n".join(plain or [text for _, text, *_ in found])) >> 1
+
+
 def occurrences(pages: DataFrame) -> DataFrame:
-    """Per host and element: the hash of its occurrence vector, its pages, and the text and link characters right in it.
+    """Per host and element or block of text: the hash of its occurrence vector, its pages, and the text and link characters right in it.
 
     For elements with a telling name also all text in them (``held``), and that of the pages they are on (``beside``).
+    ``low`` and ``high`` are equal if all these pages are copies of one article.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total: dict = defaultdict(lambda: [0] * 7)
+            total: dict = defaultdict(lambda: [0] * 7 + [2 ** 63 - 1, 0])
             for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns)):
                 found: dict = defaultdict(lambda: [0, 0, 0])
                 before: tuple[str, ...] = ()
                 parsed = list(blocks(page or ""))
                 parts, whole = named_parts(parsed)
-                for path, text, linked in parsed:
+                own_hash = own_text(parsed)
+                for path, text, linked, _ in parsed:
+                    found[text_token(path, text)][0] += 1
                     same = next((i for i, (a, b) in enumerate(zip(path, before)) if a != b), min(len(path), len(before)))
                     for i in range(same, len(path)):
                         found["/".join(path[:i + 1])][0] += 1
@@ -129,23 +157,29 @@ def occurrences(pages: DataFrame) -> DataFrame:
                     if element in parts:
                         row[5] += parts[element]
                         row[6] += whole
+                    row[7], row[8] = min(row[7], own_hash), max(row[8], own_hash)
             rows = [(*key, *row) for key, row in total.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(9)],
-                ["host", "element", "vector", "pages", "once", "size", "linked", "held", "beside"])
+                [pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(11)],
+                ["host", "element", "vector", "pages", "once", "size", "linked", "held", "beside", "low", "high"])
 
     return (pages.select("host", "page_id", "html").mapInArrow(
-        run, "host string, element string, vector long, pages long, once long, size long, linked long, held long, beside long")
-        .groupBy("host", "element").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "once", "size", "linked", "held", "beside"))))
+        run, "host string, element string, vector long, pages long, once long, size long, linked long, held long, beside long, low long, high long")
+        .groupBy("host", "element").agg(F.bit_xor("vector").alias("vector"), F.min("low").alias("low"), F.max("high").alias("high"),
+                                        *(F.sum(c).alias(c) for c in ("pages", "once", "size", "linked", "held", "beside"))))
 
 
 def templates(found: DataFrame) -> DataFrame:
-    """Per host the elements of its template, those whose slots are mostly links, and the named ones that hold the smaller part of the text."""
+    """Per host the elements and texts of its template, those whose slots are mostly links, and the named ones that hold the smaller part of the text."""
     # A class is valid if its elements are on most of the pages that have any, once each; it needs two pages to show.
-    classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.min(F.col("once") / F.col("pages")).alias("once"),
+    # Text must be on nearly all of at least three pages, so that versions of one article don't take each other away.
+    is_text = F.col("element").startswith("#")
+    classes = found.filter("pages >= 2").groupBy("host", "vector", is_text.alias("is_text")).agg(F.max("pages").alias("pages"), F.min(F.col("once") / F.col("pages")).alias("once"),
+                                                  F.min("low").alias("low"), F.max("high").alias("high"),
                                                   F.collect_list(F.struct("element", "size", "linked", "held", "beside")).alias("elements"))
     most = classes.groupBy("host").agg(F.max("pages").alias("most"))
     valid = (F.col("pages") >= 2) & (2 * F.col("pages") >= F.col("most")) & (F.col("once") > 0.9)
+    valid &= ~F.col("is_text") | ((F.col("pages") >= 3) & (10 * F.col("pages") >= 9 * F.col("most")) & (F.col("low") < F.col("high")))
     return (classes.join(most, "host").filter(valid).select("host", F.explode("elements").alias("x"))
             .groupBy("host").agg(F.collect_list("x.element").alias("template"),
                                  F.collect_list(F.when(2 * F.col("x.linked") > F.col("x.size"), F.col("x.element"))).alias("menus"),
@@ -157,7 +191,8 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Takes page_id, url and html. Text in menus, headers, footers, adverts,
     forms, comments and the like is left out, by the element that holds it or
-    because its slot holds mostly links all over the host. A class, id or role
+    because its slot holds mostly links all over the host, and so are parts whose
+    whole text nearly all pages of the host repeat. A class, id or role
     that hints at such a part counts only where the element holds less than half
     of the text, on all pages of the host if it belongs to their template and
     else on its page; "no-sidebar" or "tag-x" may name the article. If a page
@@ -177,9 +212,10 @@ def main_text(pages: DataFrame) -> DataFrame:
                 parsed = list(blocks(page or ""))
                 parts, whole = named_parts(parsed)
                 sides |= {x for x, size in parts.items() if x not in template and 2 * size < whole}
-                for path, text, _ in parsed:
+                own = {part for path, text, _, part in parsed if text_token(path, text) not in template}
+                for path, text, _, part in parsed:
                     roles = [role(x) for x in path]
-                    if "aside" in roles or any(kind and "/".join(path[:i + 1]) in sides for i, kind in enumerate(roles)):
+                    if part not in own or "aside" in roles or any(kind and "/".join(path[:i + 1]) in sides for i, kind in enumerate(roles)):
                         continue
                     slot = next((s for i in range(len(path), 0, -1) if (s := "/".join(path[:i])) in template), "")
                     article = any(x.split(".")[0] in ("article", "main") for x in path)

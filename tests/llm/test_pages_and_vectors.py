@@ -31,10 +31,19 @@ def test_names_of_the_page_and_the_article_exclude_nothing(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"The council of town {i % 10} met again" for i, _, _ in rows}
 
 
+def test_text_that_a_host_repeats_is_left_out(spark):
+    shape = '<body><div class="x7"><p>We keep small files on your device to count visits.</p></div><div class="x8"><p>{0}</p><p>Back to {0}</p></div>'
+    rows = [(i, f"http://a.example/{i}", shape.format(f"Town {i}")) for i in range(5)]
+    rows += [(10 + i, f"http://b.example/?from={i}", shape.format("One article")) for i in range(4)]  # copies are no template
+    found = {r["page_id"]: r["text"] for r in page_templates.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(5)] == [f"Town {i} Back to Town {i}" for i in range(5)]
+    assert all("One article Back to One article" in found[10 + i] for i in range(4))
+
+
 def test_text_after_the_last_tag_is_kept():
     pages = {"if a < b then c > d": "if a < b then c > d", "<p>one</p><p>1 < 2, the end": "one 1 < 2, the end",
              "<p>x < y and <a href='/cut": "x < y and", "<p>last</": "last", "a <": "a <"}
-    assert {page: " ".join(text for _, text, _ in page_templates.blocks(page)) for page in pages} == pages
+    assert {page: " ".join(text for _, text, *_ in page_templates.blocks(page)) for page in pages} == pages
 
 
 def test_recall_against_all_vectors(spark):
