@@ -27,7 +27,7 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 PROPOSALS = {
-    "address": r"(?<![^\s@<>\"])[^\s@<>\"]++@[^\s<>\"]++",
+    "address": r"(?<![^\s@<>\"'(),:;=\[\]])[^\s@<>\"'(),:;=\[\]]++@[^\s<>\"'(),:;=\[\]]*[\p{L}\p{N}]",
     "number": r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){8,24}+(?![0-9A-Za-z])",
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
 }
@@ -69,12 +69,37 @@ def confirmed(kind: str, value: Column) -> Column:
             "phone": F.char_length(digits).between(10, 15)}[kind]
 
 
+def merged(spans: Column) -> Column:
+    """Sorted spans as cuts (start, end, kind) that don't overlap; the first of overlapping ones gives the kind."""
+    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+
+    def add(done: Column, x: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        cut = lambda first, end: F.array(F.struct(first["start"].alias("start"), end.alias("end"), first["kind"].alias("kind")))
+        return F.when((F.size(done) > 0) & (last["end"] > x["start"]), F.concat(
+            F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), cut(last, F.greatest(last["end"], x["end"])))
+        ).otherwise(F.concat(done, cut(x, x["end"])))
+
+    return F.aggregate(spans, none, add)
+
+
+def replaced(text: Column, cuts: Column, by) -> Column:
+    """``text`` with each of ``cuts`` (at least one) replaced by what ``by`` makes of it."""
+    before = lambda i: F.coalesce(F.get(cuts, i - 1)["end"], F.lit(0))
+    pieces = F.transform(cuts, lambda x, i: F.concat(F.substring(text, before(i) + 1, x["start"] - before(i)), by(x)))
+    return F.concat(F.array_join(pieces, ""), F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.char_length(text)))
+
+
 def scan(documents: DataFrame) -> DataFrame:
-    """Per document the fixed-format spans ``base`` and the proposals."""
+    """Per document the fixed-format spans ``base`` and the proposals.
+
+    Numbers are proposed once more from the text without these spans, for those
+    that stand next to one and would otherwise be taken together with it.
+    """
     text = text_or_empty()
     needs = {"email": text.contains("@"), "address": text.contains("@"), "phone": text.contains("+")}
 
-    def spans(kind: str, pattern: str) -> Column:
+    def spans(kind: str, pattern: str, text: Column = text) -> Column:
         found = located(text, pattern)
         if kind in FORMATS:
             found = F.filter(found, lambda x: confirmed(kind, x["value"]))
@@ -84,7 +109,13 @@ def scan(documents: DataFrame) -> DataFrame:
 
     base = F.concat(*(spans(*item) for item in FORMATS.items()))
     proposals = F.concat(*(spans(*item) for item in PROPOSALS.items()))
-    return documents.select("doc_id", base.alias("base"), proposals.alias("proposals"))
+    found = (documents.select("doc_id", text.alias("text"), base.alias("base"), proposals.alias("proposals"))
+             .withColumn("cuts", F.when(F.size("base") > 0, merged(F.array_sort("base"))))
+             .withColumn("rest", F.when(F.col("cuts").isNotNull(), replaced(
+                 F.col("text"), F.col("cuts"), lambda x: F.repeat(F.lit(" "), x["end"] - x["start"]))))
+             .withColumn("again", spans("number", PROPOSALS["number"], F.coalesce("rest", F.lit("")))))
+    new = F.filter("again", lambda x: ~F.exists("proposals", lambda p: (p["start"] == x["start"]) & (p["end"] == x["end"])))
+    return found.select("doc_id", "base", F.concat("proposals", new).alias("proposals"))
 
 
 def described(found: DataFrame) -> DataFrame:
@@ -92,6 +123,8 @@ def described(found: DataFrame) -> DataFrame:
     x, value, before = F.col("x"), F.col("x.value"), F.col("x.before")
     digits = only_digits(value)
     same = F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
+    # A number that only touches a fixed format is proposed without it, too.
+    covered = F.exists("base", lambda b: (b["start"] <= x["start"]) & (b["end"] >= x["end"])) | (same & (x["kind"] == "number"))
     features = {
         "size": F.char_length(value), "digits": F.char_length(digits),
         "letters": F.regexp_count(value, F.lit("[A-Za-z]")), "separators": F.regexp_count(value, F.lit("[ ()-]")),
@@ -100,7 +133,7 @@ def described(found: DataFrame) -> DataFrame:
         "luhn": F.call_function("luhn_check", digits).cast("int"), "quoted": before.rlike("[\"']$").cast("int"),
         "assigned": before.rlike(r"[=:]\W{0,3}$").cast("int"), "word_before": before.rlike(r"\p{L} $").cast("int")}
     return (found.select("doc_id", "base", F.explode("proposals").alias("x"))
-            .select("doc_id", "x", same.alias("known"), (same | before.rlike(CREDENTIAL)).cast("int").alias("label"),
+            .select("doc_id", "x", covered.alias("known"), (same | before.rlike(CREDENTIAL)).cast("int").alias("label"),
                     *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(k) for k, c in features.items())))
 
 
@@ -133,7 +166,7 @@ def find(documents: DataFrame, sample_size: int = 20_000, precision: float = 0.9
     points, the end is exclusive. ``base`` has the fixed formats, ``spans`` also
     the selected proposals. Takes unique doc_id and text (null: empty). Documents
     without any have empty arrays; where the sample holds only one kind of
-    example, nothing is added to the fixed formats.
+    example, only proposals with evidence of their own are added.
     """
     found = stored(scan(documents), "spans")
     short = lambda name: F.array_sort(F.transform(name, lambda x: F.struct(*(x[k].alias(k) for k in ("start", "order", "end", "kind")))))
@@ -147,21 +180,9 @@ def find(documents: DataFrame, sample_size: int = 20_000, precision: float = 0.9
 def redact(documents: DataFrame, **settings) -> DataFrame:
     """``documents`` with each span of personal data replaced by its kind in brackets.
 
-    Of overlapping spans the first stands for all. Other columns stay as they are.
+    Overlapping spans are replaced as one, by the kind of the first. Other columns stay as they are.
     """
-    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
-
-    def apart(done: Column, x: Column) -> Column:
-        return F.when((F.size(done) == 0) | (F.element_at(done, -1)["end"] <= x["start"]), F.concat(done, F.array(
-            F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))).otherwise(done)
-
-    cuts = (find(documents, **settings).filter(F.size("spans") > 0)
-            .select("doc_id", F.aggregate("spans", none, apart).alias("_cuts")))
+    cuts = find(documents, **settings).filter(F.size("spans") > 0).select("doc_id", merged(F.col("spans")).alias("_cuts"))
     text = F.col("text")
-    pieces = F.transform("_cuts", lambda x, i: F.concat(
-        F.substring(text, F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(0)) + 1,
-                    x["start"] - F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(0))),
-        F.lit("["), F.upper(x["kind"]), F.lit("]")))
-    rest = F.substring(text, F.element_at("_cuts", -1)["end"] + 1, F.char_length(text))
-    return documents.join(cuts, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_cuts").isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))).drop("_cuts")
+    return documents.join(cuts, "doc_id", "left").withColumn("text", F.when(F.col("_cuts").isNull(), text).otherwise(replaced(
+        text, F.col("_cuts"), lambda x: F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))))).drop("_cuts")

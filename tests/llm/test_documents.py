@@ -177,6 +177,13 @@ def test_fixed_formats_equal_the_plain_patterns(spark):
     assert by_id(personal_data.redact(documents))[4]["text"] == "é😀 [EMAIL]"
 
 
+def test_personal_data_beside_other_is_redacted_whole(spark):
+    # Addresses and numbers made up for the test.
+    rows = ["+1 212 555 0199 192.168.1.10", "+49 30 1234567 3dprint@example.com", "on 2024-01-05 192.168.1.10 answered"]
+    found = by_id(personal_data.redact(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(3)] == ["[NUMBER] [IP]", "[PHONE]", "on 2024-01-05 [IP] answered"]
+
+
 def test_classifier_separates_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
