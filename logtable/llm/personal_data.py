@@ -3,9 +3,11 @@
 Fixed formats (e-mail and IP addresses, card and phone numbers) are always
 found. Beside them, generous patterns propose further spans that may overlap;
 gradient-boosted trees score these by their format and context, and a threshold
-calibrated on a sample decides which to add. The trees learn from the documents
-themselves: spans that a fixed format confirms, or that are assigned to a word
-for a credential, are examples of personal data, the other proposals are not.
+calibrated on all examples decides which to add. The trees learn from the
+documents themselves: spans that a fixed format confirms, that are grouped like a
+phone number or that follow a word for a credential or a personal number are
+examples of personal data; dates, names of paths and long numbers without a valid
+check digit are examples of other text. The rest teaches nothing and is only scored.
 """
 
 from __future__ import annotations
@@ -32,9 +34,14 @@ PROPOSALS = {
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
 }
 CREDENTIAL = r"(?i)(?:token|secret|password|passwd|api_?key)\W{0,4}$"
+# Written like a phone number, and words that announce a number as personal.
+PHONE_GROUPS = r"^(?:\+[0-9(]|(?:[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4})$)"
+ANNOUNCED = r"(?i)\b(?:tel|telephone|phone|mobile|cell|fax|call|card|visa|mastercard|iban|account|ssn|telefon|handy|t[ée]l[ée]phone|tel[ée]fono)\b\W{0,4}(?:(?:no|nr|number|is)\b\W{0,3})?$"
+# Dates, and words joined to a path or a name.
+HARMLESS = r"^(?:19|20)[0-9]{2}([-./]?)[01][0-9]\1[0-3][0-9](?:[^0-9]|$)|^[a-z/]+(?:[-_/]+(?:[a-z]+|[0-9]{1,4}))+$"
 CONTEXT = 24
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
-FEATURES = ["size", "digits", "letters", "separators", "dots", "is_address", "plus", "luhn", "quoted", "assigned", "word_before"]
+FEATURES = ["size", "digits", "letters", "separators", "dots", "is_address", "plus", "luhn", "quoted", "assigned", "word_before", "grouped", "announced"]
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -119,36 +126,45 @@ def scan(documents: DataFrame) -> DataFrame:
 
 
 def described(found: DataFrame) -> DataFrame:
-    """One row per proposal with its features and example label."""
+    """One row per proposal with its features and example label, null without evidence either way."""
     x, value, before = F.col("x"), F.col("x.value"), F.col("x.before")
     digits = only_digits(value)
     same = F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
     # A number that only touches a fixed format is proposed without it, too.
     covered = F.exists("base", lambda b: (b["start"] <= x["start"]) & (b["end"] >= x["end"])) | (same & (x["kind"] == "number"))
+    is_number = x["kind"] == "number"
+    grouped = is_number & value.rlike(PHONE_GROUPS) & F.char_length(digits).between(9, 15)
+    announced = is_number & before.rlike(ANNOUNCED)
+    evidence = grouped | announced | before.rlike(CREDENTIAL)
+    # As long as a card number without its check digit, or of a harmless form.
+    against = value.rlike(HARMLESS) | (is_number & value.rlike("^[0-9]{14,}$") & ~F.call_function("luhn_check", digits))
     features = {
         "size": F.char_length(value), "digits": F.char_length(digits),
         "letters": F.regexp_count(value, F.lit("[A-Za-z]")), "separators": F.regexp_count(value, F.lit("[ ()-]")),
         "dots": F.regexp_count(value, F.lit(r"\.")), "is_address": value.contains("@").cast("int"),
         "plus": value.startswith("+").cast("int"),
         "luhn": F.call_function("luhn_check", digits).cast("int"), "quoted": before.rlike("[\"']$").cast("int"),
-        "assigned": before.rlike(r"[=:]\W{0,3}$").cast("int"), "word_before": before.rlike(r"\p{L} $").cast("int")}
+        "assigned": before.rlike(r"[=:]\W{0,3}$").cast("int"), "word_before": before.rlike(r"\p{L} $").cast("int"),
+        "grouped": grouped.cast("int"), "announced": announced.cast("int")}
     return (found.select("doc_id", "base", F.explode("proposals").alias("x"))
-            .select("doc_id", "x", covered.alias("known"), (same | before.rlike(CREDENTIAL)).cast("int").alias("label"),
+            .select("doc_id", "x", covered.alias("known"), evidence.alias("evidence"),
+                    F.when(same | evidence, 1).when(against, 0).alias("label"),
                     *(F.coalesce(c.cast("double"), F.lit(0.0)).alias(k) for k, c in features.items())))
 
 
 def chosen(proposals: DataFrame, sample_size: int, precision: float) -> DataFrame:
-    """The proposals that the trees, fitted on at most ``sample_size`` of them, select."""
+    """The proposals with evidence, and those that the trees, fitted on at most ``sample_size`` examples, select."""
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
-    sample = stored(rows.select("label", "features", F.xxhash64("doc_id", "x.start", "x.value").alias("h"))
+    sample = stored(rows.filter("label is not null").select("label", "features", F.xxhash64("doc_id", "x.start", "x.value").alias("h"))
                     .orderBy("h").limit(sample_size), "proposals")
     if sample.select("label").distinct().count() < 2:
-        return proposals.filter(F.lit(False))
+        return proposals.filter("evidence")
     half = F.pmod("h", F.lit(2)) == 0
     fit = sample.filter(half) if sample.filter(half).select("label").distinct().count() == 2 else sample
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(fit.select("label", "features"))
-    chance = vector_to_array("probability")[1]
-    by_score = (model.transform(sample).groupBy(F.floor(chance * 100).alias("score"))
+    scored = stored(model.transform(rows).select("doc_id", "x", "known", "evidence", "label", F.floor(
+        vector_to_array("probability")[1] * 100).alias("score")), "scores")
+    by_score = (scored.filter("label is not null").groupBy("score")
                 .agg(F.sum("label").alias("good"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
     good = every = 0
     threshold = 101
@@ -156,7 +172,7 @@ def chosen(proposals: DataFrame, sample_size: int, precision: float) -> DataFram
         good, every = good + row["good"], every + row["all"]
         if good >= precision * every:
             threshold = row["score"]
-    return model.transform(rows).filter(chance * 100 >= threshold)
+    return scored.filter(F.col("evidence") | (F.col("score") >= threshold))
 
 
 def find(documents: DataFrame, sample_size: int = 20_000, precision: float = 0.99) -> DataFrame:

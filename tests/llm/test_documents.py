@@ -184,6 +184,16 @@ def test_personal_data_beside_other_is_redacted_whole(spark):
     assert [found[i]["text"] for i in range(3)] == ["[NUMBER] [IP]", "[PHONE]", "on 2024-01-05 [IP] answered"]
 
 
+def test_numbers_that_fixed_formats_miss_are_found_however_many(spark):
+    # Numbers made up for the test; the last kind has no valid check digit.
+    rows = [(i, (f"reach us at (212) 555-{i:04} today", f"tel. 030 1234 {i:04} now", f"mail a{i}@example.com", f"part 98079157627{i:04}1 "
+             f"or {'' if i % 8 == 3 else '98079157627'}")[i % 4]) for i in range(400)]
+    found = by_id(personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(len(found[i]["spans"]) == 1 for i in range(400) if i % 4 < 3)
+    unsure = [i for i, text in rows if i % 4 == 3 and sum(int(c) if k % 2 == 0 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(reversed(text.split()[1]))) % 10]
+    assert unsure and not any(x["start"] == 5 for i in unsure for x in found[i]["spans"])
+
+
 def test_classifier_separates_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
