@@ -3,7 +3,8 @@
 What is typical of a language is measured on the documents themselves: the
 shares of character classes and of the commonest function words over all texts
 in it. A text whose shares lie too far from these, by Jensen-Shannon distance,
-is rejected; texts too short for a stable histogram are not judged by it.
+is rejected; texts too short for a stable histogram are not judged by it. The
+function words of all languages are counted, so that those of another one tell, too.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del"],
 }
 
+EVERY_COMMON_WORD = sorted({word for words in COMMON_WORDS.values() for word in words})
+
 
 def repeated_words(hashes: Column) -> Column:
     """How many words lie in windows of WINDOW words that occur more than once."""
@@ -56,8 +59,7 @@ def measures(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: strip_spaces(line) != "")
     words = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, SPACE_RUN))
     lang = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("")
-    listed = F.coalesce(*(F.when(F.col("_lang") == k, F.array(*map(F.lit, v))) for k, v in COMMON_WORDS.items()),
-                        F.array().cast("array<string>"))
+    listed = F.when(F.col("_lang") != "", F.array(*map(F.lit, EVERY_COMMON_WORD))).otherwise(F.array().cast("array<string>"))
 
     def of_words(value: Column) -> Column:
         w, common_words = value["words"], value["listed"]
@@ -89,28 +91,38 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(total(terms), F.lit(0.0)))
 
 
-def judge(documents: DataFrame, max_class_distance: float = 0.34, max_word_distance: float = 0.32,
-          min_chars: int = 200, min_words: int = 50) -> DataFrame:
+def judge(documents: DataFrame, max_class_distance: float = 0.34, min_chars: int = 200, min_words: int = 50) -> DataFrame:
     """Counts and verdict for each document.
 
     Takes doc_id, text and lang. A document fails the plain limits with under
     20 words or with over 30 percent of its words in repeated windows of eight.
     Otherwise it is kept unless a histogram over enough characters or words
-    lies further from its language than the limit. Null texts are empty and
+    lies further from its language than the limit. For words the limit comes from
+    the distances of all documents in the language: those beyond the upper quartile
+    by 1.5 times the range of the middle half, but it stays within the last tenth
+    below the distance of a text without any common word. Null texts are empty and
     fail; in an unknown or null language only character classes are compared,
     with all texts of such languages. Returns one row for each row.
     """
     found = stored(measures(documents), "measures")
     sums = lambda name, n: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(n))).alias(f"_{name}")
-    n_common = max(map(len, COMMON_WORDS.values())) + 1
+    n_common = len(EVERY_COMMON_WORD) + 1
     usual = found.groupBy("lang").agg(sums("classes", len(CLASSES) + 1), sums("common", n_common))
     # One row for each language listed above and one for all others.
-    joined = found.join(F.broadcast(usual), "lang")
+    known = F.col("lang") != ""
+    joined = (found.join(F.broadcast(usual), "lang")
+              .withColumn("word_distance", F.when(known, jensen_shannon(F.col("common"), F.col("_common")))))
+    quartiles = joined.filter(known & (F.col("n_words") >= min_words)).groupBy("lang").agg(
+        F.percentile_approx("word_distance", [0.25, 0.75]).alias("q"))
+    without = F.array(*[F.lit(0.0)] * (n_common - 1), F.lit(1.0))
+    limits = (usual.join(quartiles, "lang").withColumn("none", jensen_shannon(without, F.col("_common")))
+              .select("lang", F.least(F.greatest(2.5 * F.col("q")[1] - 1.5 * F.col("q")[0], 0.9 * F.col("none")),
+                                      F.col("none") - 1e-9).alias("max_word_distance")))
+    joined = joined.join(F.broadcast(limits), "lang", "left")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     far = (((F.col("word_chars") >= min_chars) & (F.col("class_distance") > max_class_distance))
-           | ((F.col("n_words") >= min_words) & (F.col("lang") != "") & (F.col("word_distance") > max_word_distance)))
+           | ((F.col("n_words") >= min_words) & known & (F.col("word_distance") > F.col("max_word_distance"))))
     return (joined.withColumn("class_distance", jensen_shannon(F.col("classes"), F.col("_classes")))
-            .withColumn("word_distance", F.when(F.col("lang") != "", jensen_shannon(F.col("common"), F.col("_common"))))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"),
                     "class_distance", "word_distance"))

@@ -155,6 +155,20 @@ def test_rules_count_as_plain_code_does(documents):
         assert r["base_failed"] == (len(words) < 20 or 100 * len(again) > 30 * len(words)) and not (r["base_failed"] and r["kept"])
 
 
+def test_texts_in_another_language_or_without_common_words_are_rejected(spark):
+    rng, rows = random.Random(4), []
+    for lang, common in divergence_rules.COMMON_WORDS.items():
+        others = [x for x in divergence_rules.COMMON_WORDS if x != lang]
+        for i in range(60):
+            text = " ".join(rng.choice(common) if rng.random() < 0.2 else f"word{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(200))
+            rows.append((len(rows), text, lang, "clean"))
+            if i < 3:
+                rows.append((len(rows), text, others[i], "other"))
+                rows.append((len(rows), " ".join(w for w in text.split() if w not in common), lang, "none"))
+    found = by_id(divergence_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, kind string")))
+    assert [i for i, *_, kind in rows if found[i]["kept"] != (kind == "clean")] == []
+
+
 def test_fixed_formats_equal_the_plain_patterns(spark):
     # Addresses and numbers made up for the test.
     rows = [None, "", "a@b.c_d@e.f x@y._z@q.r.", "1.2.3.4.5.6.7.8 1.2.3.400 01.002.0003.4", "é😀 a.b@c.de",
