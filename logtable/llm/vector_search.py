@@ -5,7 +5,8 @@ largest inner product is the smallest distance. Each of several tables cuts the
 space into cells by random projections. A query visits cells in the order of its
 estimated chance to find a neighbour there; how many it needs for the wanted
 recall is measured on a sample. The vectors of a cell are compared exactly with
-the queries that visit it, and the best of all cells are merged.
+the queries that visit it, and the best of all cells are merged. Queries that
+find too few vectors this way are compared with all.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logtable.llm.tables import stored
 
-TABLES, PROJECTIONS, SAMPLE, BLOCK = 2, 4, 4000, 20_000
+TABLES, PROJECTIONS, SAMPLE, BLOCK, EXACT_BLOCK = 2, 4, 4000, 20_000, 4000
 MOVES = np.array(list(itertools.product((0, -1, 1), repeat=PROJECTIONS)))
 
 
@@ -117,11 +118,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
                                         "v": np.repeat(part["v"].to_numpy(), seen.shape[1])})
 
     index = stored(kept.mapInPandas(place, "cell long, vec_id long, v array<double>"), "cells")
-    # A cell's vectors are compared in blocks of about BLOCK, and so are the queries that visit it.
-    sizes = index.groupBy("cell").agg((1 + F.floor(F.count("*") / BLOCK)).cast("int").alias("parts"))
-    split = index.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")
-    visits = asked.select("asked", "v").mapInPandas(visit, "cell long, asked long, v array<double>").join(sizes, "cell")
-    visits = visits.select("cell", "asked", "v", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    visits = asked.select("asked", "v").mapInPandas(visit, "cell long, asked long, v array<double>")
+    n_asked, n_kept = asked.count(), index.count() // TABLES
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
@@ -136,11 +134,33 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
                                      "score": np.take_along_axis(scores, best, 1).ravel()}))
         return pd.concat(out)
 
-    found = (visits.groupBy("cell", "part").cogroup(split.groupBy("cell", "part"))
-             .applyInPandas(compare, "asked long, vec_id long, score double")
-             .groupBy("asked", "vec_id").agg(F.max("score").alias("score")))
+    def compared(left: DataFrame, right: DataFrame, size: int, n_left: int) -> DataFrame:
+        """The best of each cell for each query, from blocks of about ``size`` vectors and at most about BLOCK queries."""
+        sizes = right.groupBy("cell").agg((1 + F.floor(F.count("*") / size)).cast("int").alias("parts"))
+        groups = 1 + n_left // BLOCK  # a cell may be visited by all queries
+        every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+        dealt = lambda key, n: F.pmod(F.xxhash64(key), n).cast("int")
+        left = (left.join(sizes, "cell").withColumn("group", dealt("asked", F.lit(groups)))
+                .select("cell", "asked", "v", "group", every(F.col("parts")).alias("part")))
+        right = (right.join(sizes, "cell").withColumn("part", dealt("vec_id", F.col("parts")))
+                 .select("cell", "vec_id", "v", "part", every(F.lit(groups)).alias("group")))
+        keys = ("cell", "part", "group")
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "asked long, vec_id long, score double")
+
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= k + 1).drop("r")
+
+    def leading(found: DataFrame) -> DataFrame:
+        return (found.groupBy("asked", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("r", F.row_number().over(best)).filter(F.col("r") <= k + 1).drop("r"))
+
+    found = stored(leading(compared(visits, index, BLOCK, n_asked)), "found")
+    # The query itself is among its k + 1.
+    enough = found.groupBy("asked").count().filter(F.col("count") >= min(k + 1, n_kept))
+    few = stored(asked.join(enough, "asked", "left_anti").select(F.lit(0).cast("long").alias("cell"), "asked", "v"), "few")
+    n_few = few.count()
+    if n_few:
+        whole = kept.select(F.lit(0).cast("long").alias("cell"), "vec_id", "v")
+        found = found.join(few.select("asked"), "asked", "left_anti").unionByName(leading(compared(few, whole, EXACT_BLOCK, n_few)))
     answers = (queries.join(asked, "v").select("query_id", "asked").join(found, "asked").filter("vec_id <> query_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (answers.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

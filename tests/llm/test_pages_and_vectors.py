@@ -63,3 +63,27 @@ def test_recall_against_all_vectors(spark):
         hits += len(set(found[q]) & set(np.argsort(-scores, kind="stable")[:10].tolist()))
     assert set(found) == set(range(0, 600, 20)) and hits >= 0.9 * 300
     assert vector_search.nearest(df.filter("vec_id >= 600"), F.lit(True)).count() == 0
+
+
+def test_every_query_finds_enough_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    for n, longest, block in ((15, 1, 20_000), (200, 1000, 30)):
+        monkeypatch.setattr(vector_search, "BLOCK", block)
+        monkeypatch.setattr(vector_search, "EXACT_BLOCK", block)
+        vectors = rng.normal(size=(n, 16))
+        vectors[0] *= longest
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = vector_search.nearest(df, F.lit(True), k=20).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).collect()
+        assert [r["n"] for r in found] == [min(20, n - 1)] * n
+
+
+def test_recall_where_queries_are_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 50)
+    vectors = np.random.default_rng(6).normal(size=(400, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest(df, F.lit(True), k=5).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert sum(len(found[i] & set(np.argsort(-scores[i])[:5].tolist())) for i in range(400)) >= 0.9 * 2000
