@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtable.llm import (divergence_rules, line_quality, line_runs, page_templates, personal_data, prefix_bpe, sequence_packing,
+from logtable.llm import (divergence_rules, hash_manifest, language_centroids, line_quality, line_runs, page_templates, personal_data, prefix_bpe, sequence_packing,
                           shingle_join, token_counts, vector_search)
-from logtable.llm.tables import read, ship_package, tokenizer_file
+from logtable.llm.tables import new_folder, read, ship_package, tokenizer_file
+from logtable.llm.text import lower_ascii
 
 ship_package()
 
@@ -72,3 +73,32 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of each web page."""
     return page_templates.main_text(read(spark, base, "pages"))
+
+
+def document_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """The place of each document in a manifest of all, and a drill that notices changed texts.
+
+    Every third document, by checksum of its id, is checked with its text in
+    lower case, as if someone had changed it after the manifest was written.
+    """
+    def leaf(text: Column) -> Column:
+        return hash_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = read(spark, base, "documents").select(
+        "doc_id", "lang", leaf(F.col("text")).alias("node"), F.when(changed, leaf(lower_ascii(F.col("text")))).alias("changed"))
+    folder = new_folder(spark, "manifest")
+    hash_manifest.write_manifest(leaves, "lang", "doc_id", folder)
+    siblings = F.array_join(F.transform("path", lambda run: F.concat(run["before"], run["after"])), "")
+    return hash_manifest.read_proofs(spark, folder).select(
+        "doc_id", F.col("node").alias("leaf"), "subroot", "root", hash_manifest.digest(siblings).alias("proof_sha256"),
+        hash_manifest.folded(F.coalesce("changed", "node"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    documents = read(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language_centroids.identify(documents, language_centroids.learn(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")

@@ -16,6 +16,11 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under ``spark.checkpoint.dir`` that nothing uses yet."""
+    return f"{work_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
@@ -24,7 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computation could change. The folder is new for each call.
     """
     spark = df.sparkSession
-    path = f"{work_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
