@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtable.llm import (divergence_rules, hash_manifest, language_centroids, line_quality, line_runs, page_templates, personal_data, prefix_bpe, sequence_packing,
-                          shingle_join, token_counts, vector_search)
+                          shingle_join, term_pipeline, token_counts, vector_search)
 from logtable.llm.tables import new_folder, read, ship_package, tokenizer_file
 from logtable.llm.text import lower_ascii
 
@@ -102,3 +102,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = language_centroids.identify(documents, language_centroids.learn(documents.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test data."""
+    return term_pipeline.rank_documents(read(spark, base, "documents"), read(spark, base, "benchmark"), "item_id", 10)
