@@ -132,27 +132,29 @@ def plain_decimal(text: Column) -> Column:
     return F.when(sci, F.concat(sign, F.when(exp >= 0, big).otherwise(small))).otherwise(text)
 
 
-def number_text(v: Column) -> Column:
-    """Text of a JSON number: digits for an integer; otherwise the shortest
-    decimal of the double, with a fractional digit (1.50 -> 1.5, 1e3 -> 1000.0,
-    1e7 -> 10000000.0)."""
-    return F.when(_is_integer_literal(v), v.cast("string")).otherwise(
-        plain_decimal(F.variant_get(v, "$", "double").cast("string")))
+def number_text(literal: Column) -> Column:
+    """Text of a JSON number, given as it is written: an integer's digits,
+    however many; otherwise the shortest decimal of the double, with a fractional
+    digit (1.50 -> 1.5, 1e3 -> 1000.0, 1e7 -> 10000000.0). A number beyond the
+    range of doubles stays as written."""
+    text = plain_decimal(literal.try_cast("double").cast("string"))
+    return (F.when(literal.rlike(r"^-?[0-9]+\z"), F.when(literal == "-0", "0").otherwise(literal))
+            .when(text.endswith("Infinity"), literal).otherwise(text))
 
 
-def scalar_text(v: Column, kind: Column, missing: str | None = "",
+def scalar_text(v: Column, kind: Column, number: Column, missing: str | None = "",
                 container: str | None = "") -> Column:
     """Text of a member the way a JSON tree's ``asText`` gives it.
 
-    A string gives its text, true/false/null their names, a number its
-    :func:`number_text`; an object or array gives ``container`` and a missing
+    A string gives its text, true/false/null their names, a number the text
+    ``number``; an object or array gives ``container`` and a missing
     member ``missing``. ``kind`` is the member's :func:`json_kind` column.
     """
     return (F.when(kind.isNull(), F.lit(missing))
             .when(kind == "null", "null")
             .when(kind == "string", F.variant_get(v, "$", "string"))
             .when(kind == "boolean", F.variant_get(v, "$", "boolean").cast("string"))
-            .when(kind == "number", number_text(v))
+            .when(kind == "number", number)
             .otherwise(F.lit(container)))
 
 

@@ -44,8 +44,7 @@ def listener_rows(records: DataFrame) -> DataFrame:
     s = s.withColumn("literals", F.when(is_ok & numbers, literal_members(F.col("value"), SCALARS)))
 
     def scalar(name):
-        text = F.when(kind(name) == "number", F.col("literals")[name]).otherwise(
-            scalar_text(F.col(f"j_{name}"), kind(name), missing=None))
+        text = scalar_text(F.col(f"j_{name}"), kind(name), F.col("literals")[name], missing=None)
         return F.when(is_ok & (kind(name) != "null"), text)
 
     amount = F.when(is_ok & (kind("amount") == "number"), F.variant_get(F.col("j_amount"), "$", "double"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtable.functions.json import scalar_text, with_members
+from logtable.functions.json import literal_members, number_text, scalar_text, with_members
 
 DEFAULT_LOOKUP_VALUE = "defaultLookupValue"
 
@@ -19,13 +19,15 @@ def with_derived_key(records: DataFrame, value: Column | str, field: str,
     """Add ``out``, the key a record moves to: the text of top-level member ``field``.
 
     A string gives its text, true/false/null their names, an integer its
-    digits, another number its shortest decimal (1.50 -> 1.5); an object or
+    digits (however many), another number its shortest decimal (1.50 -> 1.5); an object or
     array, a missing member, or a value that is not a strict, complete JSON
     object gives the empty string.
     """
     j = with_members(records, value, [field], prefix="_dk_")
     v, kind = F.col(f"_dk_{field}"), F.col(f"_dk_{field}_kind")
-    key = F.when(F.col("_dk_ok"), scalar_text(v, kind)).otherwise(F.lit(""))
+    text = F.col(value) if isinstance(value, str) else value
+    number = number_text(literal_members(text, [field])[field])  # read again only for numbers
+    key = F.when(F.col("_dk_ok"), scalar_text(v, kind, number)).otherwise(F.lit(""))
     return j.withColumn(out, key).drop("_dk_ok", f"_dk_{field}", f"_dk_{field}_kind")
 
 

@@ -7,7 +7,7 @@ from logtable.plans import (alert_jobs, audit_jobs, changelog_jobs, message_jobs
 
 _MODULES = (changelog_jobs, price_jobs, watch_jobs, message_jobs, alert_jobs, state_jobs,
             publish_jobs, audit_jobs)
-_HELPERS = {"rekey_lookup", "alert_rows", "rule_matches", "definitions", "person_state", "map_payloads",
+_HELPERS = {"rekey_lookup", "alert_rows", "order_rows", "load_rule_texts", "rule_matches", "definitions", "person_state", "map_payloads",
             "all_records", "watch_records", "watch_table", "enrich_latest", "external_lookup",
             "normalized_key", "run_map_publish"}
 
@@ -33,7 +33,7 @@ def register_views(spark, base: str, jobs: list[str] | None = None) -> list[str]
     """Register the input tables under ``base`` and the batch jobs as temporary
     views, so they can be queried with Spark SQL by name. Views are lazy:
     a job runs only when a query reads its view. Jobs that write outputs
-    (``publish_audit``, ``broker_topic_publish``) are left out unless named.
+    are left out unless named.
     Returns the registered names."""
     from pyspark.errors import AnalysisException
 
@@ -46,7 +46,7 @@ def register_views(spark, base: str, jobs: list[str] | None = None) -> list[str]
         except AnalysisException:  # a table this folder does not hold
             continue
         names.append(t)
-    side_effects = {"publish_audit", "broker_topic_publish", "message_handler_dispatch"}
+    side_effects = {"alert_rule_text_load", "order_market_price", "publish_audit", "broker_topic_publish", "message_handler_dispatch"}
     for name, fn in batch_jobs().items():
         if (jobs is None and name not in side_effects) or (jobs is not None and name in jobs):
             fn(spark, base).createOrReplaceTempView(name)

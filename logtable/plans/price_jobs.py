@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from logtable.functions.json import string_member, number_member, with_members
 from logtable.functions.text import price_message
 from logtable.operators import changelog as cl
+from logtable.operators.as_of import in_force
 from logtable.operators.prices import hourly_bars, price_quantiles, with_tick_price
-from logtable.session import configure
+from logtable.plans.alert_jobs import order_rows
+from logtable.session import configure, fresh_dir
+from logtable.sinks.tables import save_table
 from logtable.sources.records import read_table, record_text
 
 PRICE_TOPIC = "price_ticks"
@@ -132,3 +135,16 @@ def latest_quote_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     j = j.where(F.col("mdsymbol").isNotNull() & F.col("price").isNotNull())
     latest = cl.latest_by(j, ["mdsymbol"], ("timestamp", "partition", "offset"), ["price"])
     return latest.select("mdsymbol", "price", "partition", "offset")
+
+
+def order_market_price(spark: SparkSession, base: str) -> DataFrame:
+    """Every order of the envelope feed with the price in force when it was created.
+
+    The price is that of the newest tick of exactly the order's symbol whose
+    create time is not after the order's; both are null if there is none.
+    """
+    folder = fresh_dir(spark, "order-market-price")
+    ticks = with_tick_price(_price_texts(_ticks(spark, base)).where("symbol is not null and value is not null"))
+    ticks = ticks.where("price is not null").select("symbol", "timestamp", "partition", "offset", "price", F.col("timestamp").alias("priced_at"))
+    found = in_force(save_table(order_rows(spark, base), f"{folder}/orders"), save_table(ticks, f"{folder}/ticks"), "symbol", ["price", "priced_at"])
+    return found.select("partition", "offset", "order_id", "symbol", "qty", "price", "priced_at")

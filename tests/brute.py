@@ -762,3 +762,44 @@ def key_recreations(base):
 
 def tombstone_only_keys(base):
     return {(k, n, lp, lo) for k, n, d, _, _, lp, lo, _ in key_lifecycle(base) if n == d}
+
+
+def order_market_price(base):
+    ticks = defaultdict(list)
+    for s, ts, p, o, x in priced_ticks(base):
+        ticks[s].append((ts, p, o, x))
+    created = {(r["partition"], r["offset"]): r["timestamp"] for r in rows(base, "envelopes")}
+    out = set()
+    for p, o, order_id, symbol, qty, _ in _orders(base):
+        last = max((t for t in ticks[symbol] if t[0] <= created[p, o]), default=(None,) * 4)
+        out.add((p, o, order_id, symbol, qty, last[3], last[0]))
+    return out
+
+
+RULE_TOKEN = re.compile(r'\s*(?:("[^"\\]*")|(\w+)|(==|[()\[\]]))')
+
+
+def rule_terms(rule):
+    """The (tag, expected) pairs of a rule text, read token by token; empty if it can't be read."""
+    at, tokens = 0, []
+    while at < len(rule or "") and rule[at:].strip():
+        m = RULE_TOKEN.match(rule, at)
+        if not m:
+            return set()
+        tokens.append(m.group().strip() if not m.group(1) else m.group(1))
+        at = m.end()
+    out = set()
+    while True:
+        term, tokens = tokens[:12], tokens[12:]
+        if len(term) < 12 or not (term[1][0] == term[10][0] == '"') \
+                or term != ["(", term[1], "in", "data", "and", "data", "[", term[1], "]", "==", term[10], ")"]:
+            return set()
+        out.add((term[1][1:-1], term[10][1:-1]))
+        if not tokens:
+            return out
+        if tokens.pop(0) != "and":
+            return set()
+
+
+def alert_rule_text_load(base):
+    return {(pref, tag, expected) for pref, (_, _, rule) in _definitions(base).items() for tag, expected in rule_terms(rule)}
