@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from logtable.streaming import jobs, upsert
     if args.cmd == "compact":
-        upsert.compact(spark, args.table, args.target, ["key"], jobs.ARRIVAL, ["value"])
+        upsert.compact(spark, args.table, args.target)
         return 0
     from logtable.streaming.sources import read_topic_stream
     trigger = {"processingTime": f"{args.continuous} seconds"} if args.continuous else None

@@ -8,7 +8,7 @@ from logtable.plans import (alert_jobs, audit_jobs, changelog_jobs, message_jobs
 _MODULES = (changelog_jobs, price_jobs, watch_jobs, message_jobs, alert_jobs, state_jobs,
             publish_jobs, audit_jobs)
 _HELPERS = {"rekey_lookup", "alert_rows", "order_rows", "load_rule_texts", "rule_matches", "definitions", "person_state", "map_payloads",
-            "all_records", "watch_records", "watch_table", "enrich_latest", "external_lookup",
+            "all_records", "watch_records", "watch_table", "enrich_latest", "external_lookup", "recorded_answers",
             "normalized_key", "run_map_publish"}
 
 
@@ -18,7 +18,7 @@ def batch_jobs() -> dict:
     for m in _MODULES:
         for name in dir(m):
             fn = getattr(m, name)
-            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__
+            if (callable(fn) and not isinstance(fn, type) and not name.startswith("_") and getattr(fn, "__module__", "") == m.__name__
                     and name not in _HELPERS and name[0].islower()):
                 jobs[name.removesuffix("_job")] = fn
     return jobs
@@ -46,7 +46,7 @@ def register_views(spark, base: str, jobs: list[str] | None = None) -> list[str]
         except AnalysisException:  # a table this folder does not hold
             continue
         names.append(t)
-    side_effects = {"alert_rule_text_load", "order_market_price", "publish_audit", "broker_topic_publish", "message_handler_dispatch"}
+    side_effects = {"alert_rule_text_load", "external_market_lookup", "order_market_price", "publish_audit", "broker_topic_publish", "message_handler_dispatch"}
     for name, fn in batch_jobs().items():
         if (jobs is None and name not in side_effects) or (jobs is not None and name in jobs):
             fn(spark, base).createOrReplaceTempView(name)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from logtable.operators import changelog as cl
 from logtable.operators.lookup import provider_lookup
-from logtable.session import configure
+from logtable.session import configure, fresh_dir
 from logtable.sinks.handlers import call_provider
+from logtable.sinks.tables import save_table
 from logtable.sources.records import read_table, record_text
 
 WATCH_TOPIC = "watch_updates"
@@ -70,6 +71,35 @@ def watch_subscribers_per_symbol(spark: SparkSession, base: str) -> DataFrame:
     return j.select("symbol", "subscribers", F.coalesce(F.col("_k"), F.lit(False)).alias("known"))
 
 
+class RecordedAnswers:
+    """A client that answers from recorded payloads, as the service did when they were taken."""
+
+    def __init__(self, payloads: dict[str, str | None]):
+        self.payloads = payloads
+
+    def __call__(self, symbol: str) -> tuple[str | None, bool]:
+        return self.payloads.get(symbol), symbol in self.payloads
+
+
+def recorded_answers(spark: SparkSession, base: str, most: int = 100_000) -> Callable[[], RecordedAnswers]:
+    """Opens clients that answer from the provider table, to rehearse a job without its service.
+
+    The table travels to every task, so one of more than ``most`` symbols is refused.
+    """
+    rows = read_table(spark, base, MARKET_DATA).select("symbol", "payload").limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"{MARKET_DATA} has more than {most} symbols")
+    payloads = {r["symbol"]: r["payload"] for r in rows}
+    return lambda: RecordedAnswers(payloads)
+
+
+def external_market_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """The watch table enriched by an external service, answers stored as a table;
+    recorded answers stand in for the service."""
+    found = external_lookup(watch_records(spark, base), recorded_answers(spark, base), timeout_s=10.0)
+    return save_table(found, fresh_dir(spark, "external-lookup"))
+
+
 def external_lookup(watch: DataFrame, provider_factory: Callable[[], Callable[[str], object]],
                     max_concurrency: int = 8, timeout_s: float = 30.0) -> DataFrame:
     """Enrich the current watch table by calling an external market-data service.

@@ -66,8 +66,8 @@ def test_replayed_batch_changes_nothing(spark):
                                "key string, value string, partition int, offset long, deleted boolean")
     b1 = spark.createDataFrame([("a", None, 0, 3, True)],
                                "key string, value string, partition int, offset long, deleted boolean")
-    for batch_id, b in ((0, b0), (1, b1), (1, b1)):
-        upsert.write_batch(b, path, batch_id)
+    upsert.create_table(spark, path, b0.schema, ["key"], ["offset", "partition"])
+    assert [upsert.write_batch(b, path, batch_id) for batch_id, b in ((0, b0), (1, b1), (1, b1))] == [True, True, False]
     got = {tuple(r) for r in jobs.read_upsert_table(spark, path).collect()}
     assert got == {("b", "2", 0, 2)}
 
