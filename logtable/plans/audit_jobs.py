@@ -23,6 +23,8 @@ HOT_SHARE = 0.01
 # log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8% relative
 # error, at most 16 KB per group; small groups are counted exactly.
 DISTINCT_LG_K = 14
+# Keys that the heavy-hitter sketch of a topic holds; its error is a few records in so many.
+TRACKED_KEYS = 16_384
 
 
 _CAPTURES_SQL = " UNION ALL ".join(
@@ -133,18 +135,23 @@ def key_activity_top(spark: SparkSession, base: str, k: int = TOP_KEYS) -> DataF
 
 
 def hot_keys_approx(spark: SparkSession, base: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys carrying at least ``share`` of their topic's records.
+    """Keys carrying at least ``share`` of their topic's records, which may report some down to 0.95 of it.
 
-    Counts are exact: per-key counts are combined map-side before one shuffle,
-    so memory per task stays bounded however hot a key is, and a reported
-    estimate equals the count.
+    One pass keeps two mergeable sketches per topic, whose size is fixed: the most
+    frequent keys, and the number of distinct positions (within one percent).
+    Only records of keys that the first sketch proposes are then counted, each
+    position once, so the counts returned are exact. A key is proposed from half
+    the share on, since the sketch also counts redelivered copies.
     """
-    c = _keyed_counts(spark, base)
-    # One row per topic; adaptive execution broadcasts it once its size is known.
-    totals = c.groupBy("topic").agg(F.sum("records").alias("_n"))
-    j = c.join(totals, "topic")
-    return j.where(F.col("records") >= F.lit(share) * F.col("_n")).select(
-        "topic", "key", F.col("records").alias("est_records"))
+    r = all_records(spark, base).where(F.col("key").isNotNull()).select(
+        "topic", "partition", "offset", record_text("key").alias("key"))
+    sketches = r.groupBy("topic").agg(
+        F.expr(f"approx_top_k(key, {int(10 / share)}, {TRACKED_KEYS})").alias("_top"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("partition", "offset"), 16)).alias("_n"))
+    proposed = sketches.select("topic", "_n", F.inline("_top")).where(F.col("count") >= F.lit(share / 2) * F.col("_n"))
+    counted = (r.join(proposed.select("topic", F.col("item").alias("key"), "_n"), ["topic", "key"]).distinct()
+               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_records"), F.first("_n").alias("_n")))
+    return counted.where(F.col("est_records") >= F.lit(0.95 * share) * F.col("_n")).select("topic", "key", "est_records")
 
 
 def distinct_keys_approx(spark: SparkSession, base: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:

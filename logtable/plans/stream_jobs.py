@@ -132,7 +132,7 @@ def alert_rule_match_stream(spark: SparkSession, base: str) -> DataFrame:
     conditions = read_table(spark, base, "alert_conditions")
     run = _two_waves(spark, ["tag_messages"], base, "message_id", "rule-matches",
                      lambda s, r, c: jobs.start_rule_matches(s, conditions, f"{r}/matches", c))
-    return spark.read.parquet(f"{run}/matches")
+    return read_published(spark, f"{run}/matches").select("message_id", "pref_id")
 
 
 def market_data_enrichment_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -37,7 +37,8 @@ def publish(df: DataFrame, target: str, fmt: str = "parquet", options: dict[str,
 
 
 def publish_batch(rows: DataFrame, topic: str, batch_id: int, order: Sequence[str] = ("offset", "partition")) -> bool:
-    """Add one micro-batch of keyed rows to a topic folder, each key's rows by ``order``.
+    """Add one micro-batch of keyed rows to a topic folder, each key's rows by
+    ``order``; without order columns, rows of any form as they come.
 
     A marker written last makes the batch part of the topic, so consumers never
     see half of one, and a batch that is replayed after a failure is skipped (the
@@ -48,7 +49,7 @@ def publish_batch(rows: DataFrame, topic: str, batch_id: int, order: Sequence[st
     if any(name.startswith(f"{batch_id:012d}-") for name in files.names(spark, markers)):
         return False
     name = f"{batch_id:012d}-{uuid.uuid4().hex}"
-    placed = rows.repartition("key").sortWithinPartitions(*order).select(
+    placed = (rows.repartition("key").sortWithinPartitions(*order) if order else rows).select(
         F.lit(batch_id).cast("long").alias("batch_id"), F.monotonically_increasing_id().alias("position"), *[c for c in rows.columns if c not in order])
     placed.write.parquet(f"{root}/batches/{name}")
     files.write_text(spark, f"{markers}/{name}", "")

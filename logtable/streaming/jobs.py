@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from logtable.operators import alerts, nested_state
+from logtable.operators import alerts, listener, nested_state
 from logtable.operators.lookup import lookup_with_default, provider_lookup, with_derived_key
 from logtable.operators.prices import with_tick_price
-from logtable.sinks.handlers import call_provider
+from logtable.sinks.handlers import call_provider, dispatch_to_handler
+from logtable.sinks.positions import SeenPositions
 from logtable.sinks.topics import publish_batch
 from logtable.sources.records import record_text
 from logtable.streaming import upsert
@@ -185,14 +186,21 @@ def read_person_state(spark, table: str) -> DataFrame:
 
 def start_rule_matches(messages: DataFrame, conditions: DataFrame, target: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Append each (message, rule) match once; matching is stateless per message,
-    against the static conditions table."""
-    rules = alerts.rules_from_conditions(conditions)
-    out = alerts.match_rules(messages.select("message_id", "data"), rules).select("message_id", "pref_id")
+    """Append each (message, rule) match once to the topic folder ``target``.
+
+    Every batch looks for a rule's candidates by the condition that is rarest in
+    that batch, so that few messages are compared which don't match."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("message_id", "data").persist()
+        try:
+            rules = alerts.rules_from_conditions(conditions, batch)
+            publish_batch(alerts.match_rules(batch, rules).select("message_id", "pref_id"), target, batch_id, order=())
+        finally:
+            batch.unpersist()
 
     def sink(w):
-        return w.format("parquet").outputMode("append").start(target)
-    return _start(out, checkpoint, "rule_matches", trigger, sink)
+        return w.foreachBatch(each_batch).start()
+    return _start(messages, checkpoint, "rule_matches", trigger, sink)
 
 
 def start_market_enrichment(watch: DataFrame, market: DataFrame, table: str, topic: str,
@@ -346,46 +354,50 @@ def run_rekey_lookup_stream(spark, topic: str, dictionary: str | DataFrame, fiel
     return start_rekey_lookup(read_topic_stream(spark, topic, fmt=fmt, options=options), d, field, output, checkpoint, **more)
 
 
-def start_tolerant_listener(records: DataFrame, accepted_path: str, rejected_path: str, checkpoint: str,
+def start_tolerant_listener(records: DataFrame, accepted: str, rejected: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Consume JSON change records against the declared schema, past bad ones.
 
-    Each micro-batch adds its accepted rows to one table and its rejected
-    records (raw bytes and the reason) to a quarantine table, both keyed by
-    record position: copies and replayed batches add nothing.
+    Each micro-batch adds its accepted rows to one topic folder and its rejected
+    records (raw bytes and the reason) to another. Redelivered records and
+    replayed batches add nothing.
     """
-    from logtable.operators import listener
-    from logtable.sinks.tables import merge_new_positions
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = listener.listener_rows(batch).persist()
+    def take(fresh: DataFrame, batch_id: int) -> None:
+        rows = listener.listener_rows(fresh).persist()
         try:
-            merge_new_positions(listener.accepted(rows), accepted_path, ("partition", "offset"))
-            merge_new_positions(listener.rejected(rows), rejected_path, ("partition", "offset"))
+            publish_batch(listener.accepted(rows), accepted, batch_id, order=())
+            publish_batch(listener.rejected(rows), rejected, batch_id, order=())
         finally:
             rows.unpersist()
-
-    def sink(w):
-        return w.foreachBatch(each_batch).start()
-    return _start(records, checkpoint, "tolerant_listener", trigger, sink)
+    return _once_each(records, take, f"{accepted.rstrip('/')}-positions", checkpoint, "tolerant_listener", trigger)
 
 
-def start_handler_dispatch(records: DataFrame, handler, receipts_path: str, checkpoint: str,
+def start_handler_dispatch(records: DataFrame, handler, receipts: str, checkpoint: str,
                            max_concurrency: int = 4, trigger: dict | None = None) -> StreamingQuery:
     """Hand every record with a value to ``handler(partition, offset, message)``
-    on the executors and keep one receipt per record position. A handler
-    failure fails the batch, which is retried from the checkpoint."""
-    from logtable.sinks.handlers import dispatch_to_handler
-    from logtable.sinks.tables import merge_new_positions
-
+    on the executors and keep one receipt per record position in a topic folder.
+    A handler failure fails the batch, which is retried from the checkpoint."""
     msgs = records.where(F.col("value").isNotNull()).select(
         "partition", "offset", record_text("value").alias("message"))
 
+    def take(fresh: DataFrame, batch_id: int) -> None:
+        publish_batch(dispatch_to_handler(fresh, handler, max_concurrency=max_concurrency), receipts, batch_id, order=())
+    return _once_each(msgs, take, f"{receipts.rstrip('/')}-positions", checkpoint, "handler_dispatch", trigger)
+
+
+def _once_each(records: DataFrame, take: Callable[[DataFrame, int], None], index: str, checkpoint: str, name: str,
+               trigger: dict | None) -> StreamingQuery:
+    """Give ``take`` each batch's records whose position is new, and remember them in the index of that path."""
+    seen = SeenPositions(records.sparkSession, index)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        done = dispatch_to_handler(batch.dropDuplicates(["partition", "offset"]), handler,
-                                   max_concurrency=max_concurrency)
-        merge_new_positions(done, receipts_path, ("partition", "offset"))
+        fresh = seen.unseen(batch).persist()
+        try:
+            take(fresh, batch_id)
+            seen.add(fresh, batch_id, checkpoint)
+        finally:
+            fresh.unpersist()
 
     def sink(w):
         return w.foreachBatch(each_batch).start()
-    return _start(msgs, checkpoint, "handler_dispatch", trigger, sink)
+    return _start(records, checkpoint, name, trigger, sink)

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from logtable.operators import changelog
+from logtable.sinks.topics import read_published
 from logtable.sources.records import RECORD_SCHEMA, decode_records
 from logtable.streaming import jobs, upsert
 from logtable.streaming.sources import read_topic_stream
@@ -204,8 +205,8 @@ def test_listener_and_handler_streams_match_batch(spark):
             _land(df, inbox, 60, 120, 20)
     rows = listener.listener_rows(df)
     for path, want in (("ok", listener.accepted(rows)), ("bad", listener.rejected(rows))):
-        got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(run, path)).collect())
+        got = sorted(tuple(r) for r in read_published(spark, os.path.join(run, path)).drop("batch_id", "position").collect())
         assert got == sorted(tuple(r) for r in want.distinct().collect())
-    receipts = spark.read.parquet(os.path.join(run, "receipts"))
+    receipts = read_published(spark, os.path.join(run, "receipts"))
     assert receipts.count() == df.where("value is not null").select("partition", "offset").distinct().count()
-    assert spark.read.parquet(os.path.join(run, "bad")).where("value is null").count() == 0
+    assert read_published(spark, os.path.join(run, "bad")).where("value is null").count() == 0

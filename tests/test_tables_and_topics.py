@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from logtable.sinks import files
+from logtable.sinks import files, positions
 from logtable.sinks.topics import last_published, publish_batch, read_published
 from logtable.sources.records import RECORD_SCHEMA, decode_records
 from logtable.operators import changelog
@@ -144,3 +144,31 @@ def test_a_hung_call_fails_the_batch_in_time(spark, tmp_path):
         query.awaitTermination()
     assert time.time() - started < 60 and upsert.read_table(spark, str(tmp_path / "t")).count() == 0
     assert not os.path.exists(tmp_path / "topic")
+
+
+def test_seen_positions_are_kept_as_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(positions, "BLOCK", 16)
+    rng, seen, known = random.Random(2), positions.SeenPositions(spark, str(tmp_path / "seen")), set()
+    for batch_id in range(6):
+        batch = [(rng.randint(0, 1), rng.randint(12 * batch_id, 12 * batch_id + 25), "x") for _ in range(40)]
+        fresh = seen.unseen(spark.createDataFrame(batch, "partition int, offset long, value string")).persist()
+        got = sorted(tuple(r)[:2] for r in fresh.collect())
+        assert got == sorted({b[:2] for b in batch} - known)
+        known |= set(got)
+        for _ in range(2):  # the second time as a replay
+            seen.add(fresh, batch_id, "writer")
+    ranges = [(r["partition"], x["low"], x["high"]) for r in seen.ranges().collect() for x in r["ranges"]]
+    assert sorted((p, o) for p, low, high in ranges for o in range(low, high + 1)) == sorted(known)
+    assert len(ranges) < len(known) / 2
+
+
+def test_hot_keys_among_many_copies(spark, tmp_path):
+    from logtable.plans import audit_jobs
+
+    stamp = _records(spark).first()["timestamp"]
+    rows = [("t", 0, i, stamp, 0, b"hot" if i % 50 == 0 else b"edge" if i % 100 == 1 else f"k{i}".encode(), None) for i in range(5000)]
+    copies = [row for row in rows if row[2] % 97 == 0] * 30
+    for table in audit_jobs.RECORD_TOPICS:
+        spark.createDataFrame([(table, *row[1:]) for row in rows + copies], RECORD_SCHEMA).write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = {tuple(r) for r in audit_jobs.hot_keys_approx(spark, str(tmp_path)).collect()}
+    assert got == {(table, key, n) for table in audit_jobs.RECORD_TOPICS for key, n in (("hot", 100), ("edge", 50))}
