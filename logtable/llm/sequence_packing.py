@@ -11,21 +11,22 @@ a length shared by most pieces is never ranked in one place.
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtable.llm.tables import stored
 
-CACHED_WORDS = 1_000_000
-PLAIN = "[!-~\u00a1-\u00ff]+"  # visible characters of Latin-1
+CACHED_PARTS = 500_000  # about 100 MB
+# Letters, digits and white space of Latin-1 in lower case, and how the vocabulary cuts a text into parts.
+LETTERS, DIGITS, SPACE = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+PARTS = re.compile(f"[{LETTERS}]+|[{DIGITS}]|'(?:s|t|re|ve|m|ll|d)|[^{LETTERS}{DIGITS}{SPACE}]+").findall
+LATIN = re.compile("[\0-\xff]*").fullmatch
 PLAN = "length long, from_rank long, to_rank long, copies long, first_sequence long, first_offset long"
 
 
@@ -101,52 +102,52 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                     (F.col("first_offset") + nth % F.col("copies") * F.col("length")).alias("offset")))
 
 
-class WordCache:
-    """Token ids by a ``tokenizers`` vocabulary that drops white space and ignores case.
+class PartCache:
+    """Token ids by a ``tokenizers`` vocabulary that ignores case and white space and marks the ends of words.
 
-    Such a vocabulary encodes what lies between spaces by itself, so each
-    distinct word is encoded once and then looked up. A new word is first cut
-    by the vocabulary's own pattern into letters, digits and signs, which many
-    new words share.
+    Such a vocabulary first cuts a text into words, digits and signs, and encodes
+    each by itself. In texts of Latin-1 characters the cuts are found here, and
+    each distinct part is encoded once: new ones together, as one text, from whose
+    end marks each part gets its own ids. Other texts, and those that may hold
+    special tokens, go to the library whole.
     """
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.parts = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        special = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.plain = re.compile(f"(?!.*(?:{special or '(?!)'})){PLAIN}").fullmatch
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.ids: dict[str, bytes] = {}
-        self.part_ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
-        for known in (self.ids, self.part_ids):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-        self.learn(set().union(*split).difference(self.ids))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        if len(self.ids) > CACHED_PARTS:
+            self.ids.clear()
+        cut = [PARTS(text.lower()) if "<|" not in text and LATIN(text) else None for text in texts]
+        self.learn(list(set().union(*filter(None, cut)).difference(self.ids)))
+        return [self.library([text])[0].tobytes() if parts is None else b"".join(map(self.ids.__getitem__, parts))
+                for text, parts in zip(texts, cut)]
 
-    def learn(self, words: set[str]) -> None:
-        # Lower case and normal forms can't move the cuts of a plain word.
-        cut = {word: self.parts(word.lower()) if self.plain(word) else [word] for word in words}
-        new = list(set().union(*cut.values()).difference(self.part_ids))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.part_ids[part] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in cut.items():
-            self.ids[word] = b"".join(map(self.part_ids.__getitem__, parts))
+    def library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, parts: list[str]) -> None:
+        for at in range(0, len(parts), 1000):
+            some = parts[at:at + 1000]
+            ids = self.library([" ".join(some)])[0]
+            data, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            self.ids.update((part, data[start:stop]) for part, start, stop in zip(some, [0, *stops], stops, strict=False))
 
-_ready: dict[bytes, WordCache] = {}
 
+_ready: dict[bytes, PartCache] = {}
 
-def ready(definition: bytes) -> WordCache:
+
+def ready(definition: bytes) -> PartCache:
     """One cache for each Python worker."""
     if definition not in _ready:
         _ready.clear()
-        _ready[definition] = WordCache(definition)
+        _ready[definition] = PartCache(definition)
     return _ready[definition]
 
 
