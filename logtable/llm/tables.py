@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logtable.session import _ship_package_by_value as ship_by_value
 from logtable.session import work_root
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under folder ``base``."""
@@ -26,11 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage, so a lost executor costs a reread and not a
     recomputation, and it fixes values such as partition numbers that a second
-    computation could change. The folder is new for each call.
+    computation could change. The folder is new for each call. The shuffle files
+    behind ``df`` are dropped once it is written, since nothing reads them again.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
