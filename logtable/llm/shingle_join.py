@@ -58,12 +58,24 @@ def shingles(text: str) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    return np.unique(values >> np.uint64(64 - HASH_BITS)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BITS // 8].tobytes()
+    """A set of hashes as bytes. They are sorted, so a large set says how often each first byte occurs and leaves it out."""
+    short = np.unique(values >> np.uint64(64 - HASH_BITS))
+    if len(short) <= 256:
+        return b"\0" + short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BITS // 8].tobytes() if len(short) else b""
+    counts = np.bincount((short >> np.uint64(HASH_BITS - 8)).astype(np.int64), minlength=256)
+    wide = counts.max() > 255
+    return (b"\2" if wide else b"\1") + counts.astype("<u4" if wide else "<u1").tobytes() + short.astype("<u4").tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
+    if not packed:
+        return np.zeros(0, np.int64)
+    if packed[0]:
+        counts = np.frombuffer(packed, "<u4" if packed[0] == 2 else "<u1", 256, 1)
+        rest = np.frombuffer(packed, "<u4", offset=1 + counts.nbytes)
+        return np.repeat(np.arange(256) << HASH_BITS - 8, counts) | rest
     wide = np.zeros((len(packed) * 8 // HASH_BITS, 8), np.uint8)
-    wide[:, :HASH_BITS // 8] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BITS // 8)
+    wide[:, :HASH_BITS // 8] = np.frombuffer(packed, np.uint8, offset=1).reshape(-1, HASH_BITS // 8)
     return wide.view("<u8").ravel().astype(np.int64)
 
 
@@ -101,7 +113,7 @@ def loads(sets: DataFrame) -> np.ndarray:
         total = np.zeros(1 << LOAD_BITS, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                values = unpack(b"".join(batch.column(0).slice(at, 1000).to_pylist()))
+                values = np.concatenate([unpack(packed) for packed in batch.column(0).slice(at, 1000).to_pylist()])
                 total += np.bincount(values >> HASH_BITS - LOAD_BITS, minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "load"])
