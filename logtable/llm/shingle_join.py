@@ -19,16 +19,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from logtable.llm.components import components
-from logtable.llm.tables import stored
+from logtable.llm.tables import stored, stored_for_now
 
 SHINGLE = 5
 PERCENT = 75
@@ -342,13 +342,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     without regard to the case of A to Z; a text of one to four words is one
     shingle, and one without words (or null) is linked with nothing.
     """
-    found = stored(shingle_sets(documents), "sets")
-    filled = found.filter(F.col("node").isNotNull())
-    blocks = shared_keys(rare_shingles(filled, loads(filled)))
-    # Similar sets share many keys, whose blocks are then the same; the parts of a divided key stay together.
-    blocks = stored(blocks.withColumn("of", F.when(F.pmod("key", F.lit(4096)) > 0, F.col("key")))
-                    .groupBy("of", "members").agg(F.min("key").alias("key")).drop("of"), "blocks")
-    return grouped(found, blocks)
+    with ExitStack() as until_grouped:
+        with stored_for_now(shingle_sets(documents), "every_set") as every:
+            found = stored(every.select("doc_id", "n_shingles", "node"), "documents")
+            filled = every.filter(F.col("node").isNotNull())
+            blocks = shared_keys(rare_shingles(filled, loads(filled)))
+            # Similar sets share many keys, whose blocks are then the same; the parts of a divided key stay together.
+            blocks = stored(blocks.withColumn("of", F.when(F.pmod("key", F.lit(4096)) > 0, F.col("key")))
+                            .groupBy("of", "members").agg(F.min("key").alias("key")).drop("of"), "blocks")
+            members = blocks.select(F.floor(F.col("key") / 4096).alias("key"), F.pmod("key", F.lit(4096)).alias("part"), F.explode("members").alias("node"))
+            # Only sets that share a rare shingle with another are needed from here on, each once.
+            compared = (narrowed(filled, members).join(members.select("node").distinct(), "node", "left_semi")
+                        .select("node", "n_shingles", "packed").dropDuplicates(["node"]))
+            sets = until_grouped.enter_context(stored_for_now(compared, "compared_sets", "node"))
+        return grouped(found, members, sets)
 
 
 def points(sets: DataFrame, groups: int) -> DataFrame:
@@ -361,13 +368,11 @@ def points(sets: DataFrame, groups: int) -> DataFrame:
     return sets.select("node", "n_shingles", "packed").mapInArrow(run, "node long, n_shingles long, counts binary")
 
 
-def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Groups of documents from their sets and the blocks of sets to compare."""
-    members = blocks.select(F.floor(F.col("key") / 4096).alias("key"), F.pmod("key", F.lit(4096)).alias("part"), F.explode("members").alias("node"))
-    # Only sets that share a rare shingle with another are needed from here on.
-    # They stay dealt by node for the joins below, and are made anew from ``found`` where an executor is lost.
-    sets = (narrowed(found, members).join(members.select("node").distinct(), "node", "left_semi")
-            .select("node", "n_shingles", "packed").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY))
+def grouped(found: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Groups of documents (doc_id, n_shingles, node) from the blocks of sets to compare (key, part, node) and the sets.
+
+    The result doesn't read ``sets`` any more.
+    """
     collect = F.collect_list(F.struct("node", "component", "n_shingles", "counts")).alias("members")
 
     once = members.join(points(sets, FINE_GROUPS[0]), "node").withColumn("component", F.col("node")).groupBy("key", "part").agg(collect)
@@ -386,9 +391,8 @@ def grouped(found: DataFrame, blocks: DataFrame) -> DataFrame:
     rest = stored(candidates(again), "partners")
     nodes = rest.select(F.col("a").alias("node")).union(rest.select(F.explode("partners")))
     more = stored(verified_tiles(rest, nodes, sets), "links")
-    sets.unpersist()
     groups = components(links.union(more))
 
-    placed = found.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = found.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("low"))
     return placed.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def without_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Queries that run within drop their shuffle files once they end."""
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
@@ -33,15 +46,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, "true")
-    try:
+    with without_shuffle_files(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame, name: str, key: str | None = None) -> Iterator[DataFrame]:
+    """As ``stored``, for large tables that only the steps within the ``with`` block read; the folder is then removed.
+
+    With ``key``, rows stay dealt by that column, so that joins and groups on it
+    don't move them again.
+    """
+    spark = df.sparkSession
+    path, table = new_folder(spark, name), f"{name}_{uuid.uuid4().hex}"
+    try:
+        with without_shuffle_files(spark):
+            if key is None:
+                df.write.parquet(path)
+            else:
+                parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                df.repartition(parts, key).write.bucketBy(parts, key).option("path", path).format("parquet").saveAsTable(table)
+        yield spark.read.schema(df.schema).parquet(path) if key is None else spark.table(table)
+    finally:
+        if key is not None:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The vocabulary file ``name`` from ``folder`` (default: ``$TOKENIZER_DIR``).
 
