@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtable.llm.workers import release
+
 SYMBOLS = b"#*$%&|<>!{}=~^\\_"
 N_FEATURES = 9
 CUT = 0.3  # documents that score less are taken as bad
@@ -144,6 +146,7 @@ def score(documents: DataFrame, field: LineField) -> DataFrame:
     Takes doc_id and text (null: empty, one line without features).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             scores = []
             for at in range(0, batch.num_rows, 200):

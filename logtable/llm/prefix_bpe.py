@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from logtable.llm.merge_rules import MergeRules
+from logtable.llm.workers import kept
 
 # The word pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -107,17 +108,6 @@ class PrefixEncoder:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-_ready: dict[bytes, PrefixEncoder] = {}
-
-
-def ready(definition: bytes) -> PrefixEncoder:
-    """One encoder for each Python worker, which keeps the words it has seen."""
-    if definition not in _ready:
-        _ready.clear()
-        _ready[definition] = PrefixEncoder(definition)
-    return _ready[definition]
-
-
 def round_trip(documents: DataFrame, definition: bytes) -> DataFrame:
     """Encode each text and decode its ids.
 
@@ -126,7 +116,7 @@ def round_trip(documents: DataFrame, definition: bytes) -> DataFrame:
     decoded. Repeated rows stay repeated; an empty text has no ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ready(definition)
+        encoder = kept(PrefixEncoder, definition)
         for batch in batches:
             ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtable.llm.tables import stored
+from logtable.llm.workers import kept
 
 CACHED_PARTS = 500_000  # about 100 MB
 # Letters, digits and white space of Latin-1 in lower case, and how the vocabulary cuts a text into parts.
@@ -140,17 +141,6 @@ class PartCache:
             self.ids.update((part, data[start:stop]) for part, start, stop in zip(some, [0, *stops], stops, strict=False))
 
 
-_ready: dict[bytes, PartCache] = {}
-
-
-def ready(definition: bytes) -> PartCache:
-    """One cache for each Python worker."""
-    if definition not in _ready:
-        _ready.clear()
-        _ready[definition] = PartCache(definition)
-    return _ready[definition]
-
-
 def document_pieces(documents: DataFrame, definition: bytes, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut what is longer than ``capacity``.
 
@@ -158,7 +148,7 @@ def document_pieces(documents: DataFrame, definition: bytes, capacity: int, end_
     per piece doc_id, piece, start, length and the CRC-32 of its ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, size, end = ready(definition), 4 * capacity, end_id.to_bytes(4, "little")
+        words, size, end = kept(PartCache, definition), 4 * capacity, end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from logtable.llm.components import components
 from logtable.llm.tables import stored, stored_for_now
+from logtable.llm.workers import release
 
 SHINGLE = 5
 PERCENT = 75
@@ -94,6 +95,7 @@ def points_of(counts: list[bytes], groups: int) -> np.ndarray:
 def shingle_sets(documents: DataFrame) -> DataFrame:
     """Per document its number of shingles, the hash of its set (null if empty) and the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logtable.llm.merge_rules import MergeRules
+from logtable.llm.workers import kept
 
 SPACE = "▁"  # stands for a space in such vocabularies
 LONGEST_CHUNK = 256
@@ -107,17 +108,6 @@ class CountingTransducer:
         return total + self.walk(state, rest)[1]
 
 
-_ready: dict[bytes, CountingTransducer] = {}
-
-
-def ready(model: bytes) -> CountingTransducer:
-    """One transducer for each Python worker, which keeps what it has compiled."""
-    if model not in _ready:
-        _ready.clear()
-        _ready[model] = CountingTransducer(model)
-    return _ready[model]
-
-
 def count_tokens(documents: DataFrame, model: bytes, limit: int) -> DataFrame:
     """Bytes and tokens of each text, and whether it has more tokens than ``limit``.
 
@@ -125,7 +115,7 @@ def count_tokens(documents: DataFrame, model: bytes, limit: int) -> DataFrame:
     Repeated rows stay repeated.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = ready(model)
+        transducer = kept(CountingTransducer, model)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             counts = list(map(transducer.count, texts))
