@@ -20,6 +20,7 @@ from logtable.llm.workers import release
 SYMBOLS = b"#*$%&|<>!{}=~^\\_"
 N_FEATURES = 9
 CUT = 0.3  # documents that score less are taken as bad
+PADDED = 500_000  # lines handled at once, which bounds memory
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -57,16 +58,32 @@ class LineField:
     def marginals(self, emissions: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         """The chance of "good" for each line of each document, and expected label pairs over all.
 
-        Runs forward and backward over all documents at once, longest first, so
-        that those still going are the first rows at every step.
+        Documents of similar length go together, as many as fit into PADDED
+        lines once all are as long as the longest of them.
         """
         order = sorted(range(len(emissions)), key=lambda i: -len(emissions[i]))
-        sizes = np.array([len(emissions[i]) for i in order])
-        steps = sizes[0] if len(sizes) else 0
+        found, expected, at = [None] * len(order), np.zeros((2, 2)), 0
+        while at < len(order):
+            some = order[at:at + max(1, PADDED // max(1, len(emissions[order[at]])))]
+            good, pairs = self.side_by_side([emissions[i] for i in some])
+            for i, chances in zip(some, good):
+                found[i] = chances
+            expected += pairs
+            at += len(some)
+        return found, expected
+
+    def side_by_side(self, emissions: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """``marginals`` of documents sorted by length, longest first.
+
+        Runs forward and backward over all of them at once; those still going
+        are the first rows at every step.
+        """
+        sizes = np.array([len(e) for e in emissions])
+        steps = sizes[0]
         going = [int(np.searchsorted(-sizes, -t, "left")) for t in range(steps)]
-        local = np.ones((len(order), steps, 2))
-        for row, i in enumerate(order):
-            e = np.clip(emissions[i], -30, 30)
+        local = np.ones((len(sizes), steps, 2))
+        for row, e in enumerate(emissions):
+            e = np.clip(e, -30, 30)
             local[row, :len(e)] = np.c_[1 / (1 + np.exp(e)), 1 / (1 + np.exp(-e))]
         pair = np.exp(self.pairs)
         ahead, behind = np.ones_like(local), np.ones_like(local)
@@ -83,10 +100,8 @@ class LineField:
             value = after @ pair.T
             behind[:n, t] = value / value.sum(1, keepdims=True)
         both = ahead * behind
-        good, found = both[..., 1] / np.maximum(both.sum(2), 1e-300), [None] * len(order)
-        for row, i in enumerate(order):
-            found[i] = good[row, :sizes[row]]
-        return found, expected
+        good = both[..., 1] / np.maximum(both.sum(2), 1e-300)
+        return [row[:size] for row, size in zip(good, sizes)], expected
 
     @classmethod
     def fit(cls, documents: list[np.ndarray], sizes: list[np.ndarray], labels: np.ndarray, cut: float = CUT,
@@ -143,15 +158,20 @@ def learn(documents: DataFrame, labels: DataFrame, sample_size: int = 4000, max_
 def score(documents: DataFrame, field: LineField) -> DataFrame:
     """doc_id and score, 0 to 1: the chance of good lines weighted by their length.
 
-    Takes doc_id and text (null: empty, one line without features).
+    Takes doc_id and text (null: empty, one line without features). Repeated
+    rows stay repeated, and an empty table gives an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
         for batch in batches:
-            scores = []
-            for at in range(0, batch.num_rows, 200):
-                found = [line_features(text or "") for text in batch.column(1).slice(at, 200).to_pylist()]
-                scores += field.quality([f for f, _ in found], [size for _, size in found]).tolist()
+            scores, lines, sizes = [], [], []
+            for i in range(batch.num_rows):
+                features, size = line_features(batch.column(1)[i].as_py() or "")
+                lines.append(features)
+                sizes.append(size)
+                if len(lines) == 200 or i == batch.num_rows - 1 or sum(map(len, sizes)) > PADDED // 10:
+                    scores += field.quality(lines, sizes).tolist()
+                    lines, sizes = [], []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

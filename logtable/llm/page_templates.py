@@ -43,6 +43,7 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo
                          r"subscribe|login|search|widget|complementary|contentinfo|pagination|pager|tags?)(?:$|[\s_-])", re.I)
 
 
+SHARES = 200  # no task gets many more than this part of all pages because they are of one host
 Block = tuple[tuple[str, ...], str, int, int]
 
 
@@ -227,5 +228,12 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 
-    return (placed.join(known, "host", "left").select("page_id", "url", "html", "template", "menus", "sides")
+    # Pages of a host that has more than its share are dealt over parts, each with a copy of the host's template.
+    share = placed.count() / SHARES
+    busy = F.broadcast(placed.groupBy("host").count().filter(F.col("count") > share)  # fewer than SHARES hosts
+                       .select("host", F.ceil(F.col("count") / max(share, 1e-9)).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = placed.join(busy, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), parts).cast("int"))
+    copies = known.join(busy, "host", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return (dealt.join(copies, ["host", "part"], "left").select("page_id", "url", "html", "template", "menus", "sides")
             .mapInArrow(run, "page_id long, url string, text string, n_chars long"))

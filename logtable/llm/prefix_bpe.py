@@ -27,7 +27,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # A space inside a run of white space, where cutting before the space could change words.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-CACHED_WORDS = 500_000
+CACHED_WORDS, CACHED_PAIRS = 500_000, 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -85,13 +85,15 @@ class PrefixEncoder:
         Words never cross a space that stands alone, so what lies between such
         spaces is encoded once and then looked up.
         """
-        if INNER_SPACE.search(text):
-            return self.piece(text)
-        first, *rest = text.split(" ")
         cache = self.cache
-        if len(cache) > CACHED_WORDS:
+        if max(len(cache), len(self.words)) > CACHED_WORDS:
             cache.clear()
             self.words.clear()
+        if len(self.rules.fits) > CACHED_PAIRS:
+            self.rules.fits.clear()
+        if INNER_SPACE.search(text):
+            return self.piece(text)
+        first, *rest = text.split(" ")
         for word in rest:
             if word not in cache:
                 cache[word] = self.piece(" " + word)

@@ -1,8 +1,10 @@
 """The operators on documents against plain versions, on small rows made up for the tests."""
 
+import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -217,8 +219,49 @@ def test_classifier_separates_held_out_documents(spark):
     assert right >= 0.95
 
 
+@pytest.mark.parametrize("padded", [line_quality.PADDED, 6])
+def test_chances_of_lines_equal_those_over_all_labellings(monkeypatch, padded):
+    monkeypatch.setattr(line_quality, "PADDED", padded)
+    rng = np.random.default_rng(1)
+    field = line_quality.LineField(np.zeros(1), rng.normal(size=(2, 2)))
+    emissions = [rng.normal(size=n) for n in (3, 1, 6, 2, 6)]
+    chances, pairs = field.marginals(emissions)
+    expected = np.zeros((2, 2))
+    for e, found in zip(emissions, chances):
+        labellings = list(itertools.product((0, 1), repeat=len(e)))
+        weights = np.array([np.exp(e @ y + sum(field.pairs[a, b] for a, b in zip(y, y[1:]))) for y in labellings])
+        weights /= weights.sum()
+        assert np.allclose(found, weights @ np.array(labellings))
+        for y, weight in zip(labellings, weights):
+            for a, b in zip(y, y[1:]):
+                expected[a, b] += weight
+    assert np.allclose(pairs, expected)
+
+
+def test_one_text_of_many_lines_needs_little_memory():
+    field = line_quality.LineField(np.zeros(1), np.zeros((2, 2)))
+    tracemalloc.start()
+    chances, _ = field.marginals([np.zeros(30_000)] + [np.zeros(3)] * 199)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chances[0]) == 30_000 and len(chances[1]) == 3 and peak < 120e6
+
+
+def test_encoder_forgets_words_of_indented_texts(monkeypatch):
+    monkeypatch.setattr(prefix_bpe, "CACHED_WORDS", 100)
+    monkeypatch.setattr(prefix_bpe, "CACHED_PAIRS", 100)
+    encoder = prefix_bpe.PrefixEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for i in range(300):
+        text = f"if x{i}:\n    return word{i}"
+        assert encoder.decode(encoder.encode(text)) == text
+    assert len(encoder.words) < 120 and len(encoder.rules.fits) < 300
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
+    assert line_quality.score(none, line_quality.LineField(np.zeros(27), np.zeros((2, 2)))).count() == 0
+    assert prefix_bpe.round_trip(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
+    assert token_counts.count_tokens(none, tokenizer_file("piece_bpe_32k.model"), 100).count() == 0
     assert sequence_packing.pack(sequence_packing.document_pieces(none, tokenizer_file("word_bpe_49k.json"), 128), 128).count() == 0
     for run in (shingle_join.similar_documents, line_runs.drop_shared_lines, divergence_rules.judge, personal_data.find, personal_data.redact):
         assert run(none).count() == 0
