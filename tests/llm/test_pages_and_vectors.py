@@ -87,3 +87,23 @@ def test_recall_where_queries_are_split_into_blocks(spark, monkeypatch):
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     assert sum(len(found[i] & set(np.argsort(-scores[i])[:5].tolist())) for i in range(400)) >= 0.9 * 2000
+
+
+def test_a_growing_table_is_compared_in_ever_smaller_part(spark):
+    rng, shares = np.random.default_rng(8), []
+    for topics in (40, 640):  # 25 vectors each
+        vectors = np.repeat(rng.normal(size=(topics, 32)), 25, axis=0) + 0.25 * rng.normal(size=(25 * topics, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        cells = vector_search.fitted(df.withColumnRenamed("embedding", "v"), 10, 0.97)
+        queries = np.arange(0, len(vectors), 20)
+        met = sum((table.visited(vectors[queries], cells.visits)[:, :, None] == table.of(vectors)).sum() for table in cells.tables)
+        shares.append(met / len(queries) / len(vectors))
+        found = {}
+        for r in vector_search.nearest(df, F.col("vec_id") % 20 == 0, k=10).collect():
+            found.setdefault(r["query_id"], set()).add(r["vec_id"])
+        scores = vectors[queries] @ vectors.T
+        scores[np.arange(len(queries)), queries] = -np.inf
+        first = np.argsort(-scores, axis=1)[:, :10]
+        assert sum(len(found[q] & set(row)) for q, row in zip(queries.tolist(), first.tolist())) >= 0.9 * first.size
+    assert shares[1] < 0.5 * shares[0] and shares[1] < 0.2
