@@ -3,7 +3,7 @@
 Fixed formats (e-mail and IP addresses, card and phone numbers) are always
 found. Beside them, generous patterns propose further spans that may overlap;
 gradient-boosted trees score these by their format and context, and a threshold
-calibrated on all examples decides which to add. The trees learn from the
+calibrated on examples that the trees haven't seen decides which to add. The trees learn from the
 documents themselves: spans that a fixed format confirms, that are grouped like a
 phone number or that follow a word for a credential or a personal number are
 examples of personal data; dates, names of paths and long numbers without a valid
@@ -12,6 +12,8 @@ check digit are examples of other text. The rest teaches nothing and is only sco
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,26 +43,45 @@ ANNOUNCED = r"(?i)\b(?:tel|telephone|phone|mobile|cell|fax|call|card|visa|master
 HARMLESS = r"^(?:19|20)[0-9]{2}([-./]?)[01][0-9]\1[0-3][0-9](?:[^0-9]|$)|^[a-z/]+(?:[-_/]+(?:[a-z]+|[0-9]{1,4}))+$"
 CONTEXT = 24
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
-FEATURES = ["size", "digits", "letters", "separators", "dots", "is_address", "plus", "luhn", "quoted", "assigned", "word_before", "grouped", "announced"]
+FEATURES = ["size", "digits", "letters", "separators", "dots", "is_address", "plus", "luhn", "quoted", "assigned", "word_before", "grouped", "announced", "credential"]
+FEWEST = 20
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """What ``body`` makes of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, ``add`` over all up to it.
+
+    Growing an array copies it, so it is done in blocks of about the square root of the length.
+    """
+    last = lambda done: F.get(done, F.size(done) - 1)
+    totals = lambda part: F.aggregate(part, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(F.coalesce(add(last(done), x), x))))
+
+    def blocks(all_values: Column) -> Column:
+        side = F.greatest(F.ceil(F.sqrt(F.size(all_values))).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(all_values) - 1, F.lit(0)), side), lambda at: totals(F.slice(all_values, at + 1, side)))
+
+    def joined(parts: Column) -> Column:
+        return bound(totals(F.transform(parts, last)), lambda before: F.flatten(F.transform(
+            parts, lambda part, i: bound(F.get(before, i - 1), lambda start: F.transform(part, lambda x: F.coalesce(add(start, x), x))))))
+
+    return bound(bound(values, blocks), joined)
 
 
 def located(text: Column, pattern: str) -> Column:
     """Start, end, value and the text before each match of ``pattern``; null without any."""
     def place(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("end"), F.array().cast(SPAN).alias("spans"))
-
-        def add(done: Column, x: Column) -> Column:
-            begin = done["end"] + F.char_length(x["gap"])
-            end = begin + F.char_length(x["value"])
-            return F.struct(end.alias("end"), F.concat(done["spans"], F.array(F.struct(
-                begin.alias("start"), end.alias("end"), x["value"].alias("value"),
-                F.right(x["gap"], F.lit(CONTEXT)).alias("before")))).alias("spans"))
-
         pairs = F.zip_with(found, F.slice(F.split(text, pattern), 1, F.size(found)),
                            lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda done: done["spans"]))
+        span = lambda x, end: F.struct((end - F.char_length(x["value"])).alias("start"), end.alias("end"), x["value"].alias("value"),
+                                       F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
+        ends = lambda x: running(F.transform(x, lambda pair: F.char_length(pair["gap"]) + F.char_length(pair["value"])), lambda a, b: a + b)
+        return F.when(F.size(found) > 0, bound(pairs, lambda x: F.zip_with(x, ends(x), span)))
 
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), place)[0]
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
 def only_digits(value: Column) -> Column:
@@ -78,16 +99,14 @@ def confirmed(kind: str, value: Column) -> Column:
 
 def merged(spans: Column) -> Column:
     """Sorted spans as cuts (start, end, kind) that don't overlap; the first of overlapping ones gives the kind."""
-    none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
+    def cuts(x: Column, reach: Column) -> Column:
+        """``reach`` is how far the spans up to each one extend; a cut begins where none of those before extends to."""
+        firsts = F.filter(F.transform(x, lambda span, i: F.struct(span["start"].alias("start"), span["kind"].alias("kind"), i.alias("at"))),
+                          lambda span: F.coalesce(F.get(reach, span["at"] - 1) <= span["start"], F.lit(True)))
+        return bound(firsts, lambda first: F.transform(first, lambda span, i: F.struct(
+            span["start"].alias("start"), F.get(reach, F.coalesce(F.get(first, i + 1)["at"], F.size(reach)) - 1).alias("end"), span["kind"].alias("kind"))))
 
-    def add(done: Column, x: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        cut = lambda first, end: F.array(F.struct(first["start"].alias("start"), end.alias("end"), first["kind"].alias("kind")))
-        return F.when((F.size(done) > 0) & (last["end"] > x["start"]), F.concat(
-            F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), cut(last, F.greatest(last["end"], x["end"])))
-        ).otherwise(F.concat(done, cut(x, x["end"])))
-
-    return F.aggregate(spans, none, add)
+    return bound(spans, lambda x: bound(running(F.transform(x, lambda span: span["end"]), F.greatest), lambda reach: cuts(x, reach)))
 
 
 def replaced(text: Column, cuts: Column, by) -> Column:
@@ -145,7 +164,8 @@ def described(found: DataFrame) -> DataFrame:
         "plus": value.startswith("+").cast("int"),
         "luhn": F.call_function("luhn_check", digits).cast("int"), "quoted": before.rlike("[\"']$").cast("int"),
         "assigned": before.rlike(r"[=:]\W{0,3}$").cast("int"), "word_before": before.rlike(r"\p{L} $").cast("int"),
-        "grouped": grouped.cast("int"), "announced": announced.cast("int")}
+        "grouped": grouped.cast("int"), "announced": announced.cast("int"),
+        "credential": before.rlike(CREDENTIAL).cast("int")}
     return (found.select("doc_id", "base", F.explode("proposals").alias("x"))
             .select("doc_id", "x", covered.alias("known"), evidence.alias("evidence"),
                     F.when(same | evidence, 1).when(against, 0).alias("label"),
@@ -153,18 +173,19 @@ def described(found: DataFrame) -> DataFrame:
 
 
 def chosen(proposals: DataFrame, sample_size: int, precision: float) -> DataFrame:
-    """The proposals with evidence, and those that the trees, fitted on at most ``sample_size`` examples, select."""
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
-    sample = stored(rows.filter("label is not null").select("label", "features", F.xxhash64("doc_id", "x.start", "x.value").alias("h"))
-                    .orderBy("h").limit(sample_size), "proposals")
-    if sample.select("label").distinct().count() < 2:
+    """The proposals that the trees score above a threshold.
+
+    Half of the examples, at most ``sample_size``, are for fitting. The other half, all of it, sets the threshold.
+    """
+    rows = (VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
+            .withColumn("h", F.xxhash64("doc_id", "x.start", "x.value")).withColumn("fit", F.pmod("h", F.lit(2)) == 0))
+    sample = stored(rows.filter("label is not null and fit").select("label", "features", "h").orderBy("h").limit(sample_size), "proposals")
+    if sample.groupBy("label").count().filter(F.col("count") >= FEWEST).count() < 2:
         return proposals.filter("evidence")
-    half = F.pmod("h", F.lit(2)) == 0
-    fit = sample.filter(half) if sample.filter(half).select("label").distinct().count() == 2 else sample
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(fit.select("label", "features"))
-    scored = stored(model.transform(rows).select("doc_id", "x", "known", "evidence", "label", F.floor(
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.select("label", "features"))
+    scored = stored(model.transform(rows).select("doc_id", "x", "known", "label", "fit", F.floor(
         vector_to_array("probability")[1] * 100).alias("score")), "scores")
-    by_score = (scored.filter("label is not null").groupBy("score")
+    by_score = (scored.filter("label is not null and not fit").groupBy("score")
                 .agg(F.sum("label").alias("good"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
     good = every = 0
     threshold = 101
@@ -172,7 +193,7 @@ def chosen(proposals: DataFrame, sample_size: int, precision: float) -> DataFram
         good, every = good + row["good"], every + row["all"]
         if good >= precision * every:
             threshold = row["score"]
-    return scored.filter(F.col("evidence") | (F.col("score") >= threshold))
+    return scored.filter(F.col("score") >= threshold)
 
 
 def find(documents: DataFrame, sample_size: int = 20_000, precision: float = 0.99) -> DataFrame:
@@ -181,8 +202,8 @@ def find(documents: DataFrame, sample_size: int = 20_000, precision: float = 0.9
     Both are arrays of (start, order, end, kind), sorted; positions count code
     points, the end is exclusive. ``base`` has the fixed formats, ``spans`` also
     the selected proposals. Takes unique doc_id and text (null: empty). Documents
-    without any have empty arrays; where the sample holds only one kind of
-    example, only proposals with evidence of their own are added.
+    without any have empty arrays. Where there are fewer than FEWEST examples of
+    either kind to learn from, proposals with evidence of their own are added.
     """
     found = stored(scan(documents), "spans")
     short = lambda name: F.array_sort(F.transform(name, lambda x: F.struct(*(x[k].alias(k) for k in ("start", "order", "end", "kind")))))

@@ -210,6 +210,24 @@ def test_numbers_that_fixed_formats_miss_are_found_however_many(spark):
     assert unsure and not any(x["start"] == 5 for i in unsure for x in found[i]["spans"])
 
 
+def test_cuts_of_many_spans_equal_those_joined_one_by_one(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in (1, 2, 5, 40, 300):
+        starts = sorted(rng.randint(0, 12 * n) for _ in range(n))
+        rows.append((n, [(start, start + rng.randint(1, 15), f"k{i}") for i, start in enumerate(starts)]))
+    df = spark.createDataFrame(rows, "doc_id long, spans array<struct<start:int,end:int,kind:string>>")
+    found = by_id(df.select("doc_id", personal_data.merged(F.col("spans")).alias("cuts")))
+    for n, spans in rows:
+        cuts = []
+        for start, end, kind in spans:
+            if cuts and cuts[-1][1] > start:
+                cuts[-1][1] = max(cuts[-1][1], end)
+            else:
+                cuts.append([start, end, kind])
+        assert [list(x) for x in found[n]["cuts"]] == cuts
+
+
 def test_classifier_separates_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents, labels = spark.read.parquet(f"{base}/documents.parquet"), spark.read.parquet(f"{base}/labels.parquet")
