@@ -115,3 +115,17 @@ def test_building_queries_runs_no_jobs(spark, data_root):
         assert all(stage.numTasks == 1 for stage in stages if stage) and len(jobs) <= 6
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_rules_are_broadcast_and_never_the_messages(spark, tmp_path):
+    from logtable.operators import alerts
+
+    spark.range(2000).selectExpr("id AS message_id", "map('35', string(id % 2), '55', 'ABC') AS data").write.parquet(str(tmp_path / "messages"))
+    messages = spark.read.parquet(str(tmp_path / "messages"))
+    conditions = spark.createDataFrame([(1, "35", "1"), (1, "55", "ABC"), (2, "35", "2")], "pref_id int, tag string, expected string")
+    rules = alerts.rules_from_conditions(conditions, messages)
+    for hint, join in (("broadcast", "BroadcastHashJoin [_tag"), ("merge", "SortMergeJoin [_tag")):
+        found = alerts.match_rules(messages, rules, join=hint)
+        joins = [line for line in _plan(found).splitlines() if join in line]
+        assert len(joins) == 1 and "BuildLeft" not in joins[0]
+        assert sorted((r.message_id, r.pref_id) for r in found.collect()) == [(i, 1) for i in range(1, 2000, 2)]
