@@ -22,13 +22,18 @@ from logtable.streaming.sources import read_topic_stream
 
 CHUNKS = 6
 FIRST_WAVE = 3
+# Fewer rows than this are not worth a file, and a task, of their own.
+FILE_ROWS = 10_000
 
 
-def _chunks(df: DataFrame, order_col: str) -> list[DataFrame]:
-    low, high = df.agg(F.min(order_col), F.max(order_col)).first()
+def _chunks(df: DataFrame, order_col: str) -> tuple[list[DataFrame], int]:
+    """Ranges of ``order_col``, and as many files for each as keep all task slots busy in its micro-batch."""
+    low, high, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     width = ((high or 0) - (low or 0)) // CHUNKS + 1
-    chunk = F.floor((F.col(order_col) - F.lit(low or 0)) / F.lit(width))
-    return [df.where(chunk == k) for k in range(CHUNKS)]
+    bounds = [(low or 0) + k * width for k in range(CHUNKS + 1)]
+    order = F.col(order_col)  # plain ranges, so that the scan skips row groups outside
+    files = max(1, df.rdd.getNumPartitions() // CHUNKS, min(_slots(df.sparkSession), rows // (CHUNKS * FILE_ROWS)))
+    return [df.where((order >= a) & (order < b)) for a, b in zip(bounds, bounds[1:])], files
 
 
 def _slots(spark: SparkSession) -> int:
@@ -44,9 +49,7 @@ def _two_waves(spark: SparkSession, tables: Sequence[str], base: str, order_col:
     configure(spark)
     run = fresh_dir(spark, name)
     captured = [read_table(spark, base, table) for table in tables]
-    chunks = [_chunks(df, order_col) for df in captured]
-    # As many files in each chunk as it takes to write it in parallel; a micro-batch takes one chunk.
-    spread = [max(1, df.rdd.getNumPartitions() // CHUNKS) for df in captured]
+    chunks, spread = zip(*[_chunks(df, order_col) for df in captured])  # a micro-batch takes one chunk
     for wave in (slice(FIRST_WAVE), slice(FIRST_WAVE, None)):
         for table, parts, files in zip(tables, chunks, spread):
             for part in parts[wave]:

@@ -210,3 +210,13 @@ def test_listener_and_handler_streams_match_batch(spark):
     receipts = read_published(spark, os.path.join(run, "receipts"))
     assert receipts.count() == df.where("value is not null").select("partition", "offset").distinct().count()
     assert read_published(spark, os.path.join(run, "bad")).where("value is null").count() == 0
+
+
+def test_replayed_chunks_are_spread_over_the_task_slots(spark, tmp_path):
+    from logtable.plans import stream_jobs
+
+    spark.range(240_000).selectExpr("id AS offset").coalesce(1).write.parquet(str(tmp_path / "t"))
+    captured = spark.read.parquet(str(tmp_path / "t"))
+    chunks, files = stream_jobs._chunks(captured, "offset")
+    assert files == min(4, spark.sparkContext.defaultParallelism)  # one file of input, still several tasks for each batch
+    assert [c.count() for c in chunks] == [40_000] * 6
