@@ -8,6 +8,8 @@ blocks contribute (their maximum, or their last offset) into the next block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ DEFAULT_BLOCK = 1 << 20
 STREAM = ["topic", "partition"]
 
 
+def count_positions(rows: DataFrame, keys: Sequence[str], out: str = "records") -> DataFrame:
+    """Per ``keys`` (topic among them), the number of distinct positions, so that copies of a record count once.
+
+    Each row that is grouped and shuffled stands for 64 neighbouring offsets, one
+    bit for each, which takes a fraction of the memory of distinct positions.
+    """
+    bit = F.expr("shiftleft(1L, cast(coalesce(`offset`, 0) & 63 AS int))")
+    others = [c for c in STREAM if c not in keys]
+    blocks = rows.groupBy(*keys, *others, F.shiftright("offset", 6).alias("_blk")).agg(F.bit_or(bit).alias("_bits"))
+    return blocks.groupBy(*keys).agg(F.sum(F.bit_count("_bits").cast("bigint")).alias(out))
+
+
 def offset_gaps(positions: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Maximal runs of offsets missing between the smallest and largest present
     offset of each (topic, partition): ``gap_start``, ``gap_end``, ``missing``.

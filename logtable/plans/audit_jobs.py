@@ -149,8 +149,9 @@ def hot_keys_approx(spark: SparkSession, base: str, share: float = HOT_SHARE) ->
         F.expr(f"approx_top_k(key, {int(10 / share)}, {TRACKED_KEYS})").alias("_top"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("partition", "offset"), 16)).alias("_n"))
     proposed = sketches.select("topic", "_n", F.inline("_top")).where(F.col("count") >= F.lit(share / 2) * F.col("_n"))
-    counted = (r.join(proposed.select("topic", F.col("item").alias("key"), "_n"), ["topic", "key"]).distinct()
-               .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_records"), F.first("_n").alias("_n")))
+    # A topic has few keys with half the share, so every task can hold them all, and no task gets all records of a hot key.
+    proposed = F.broadcast(proposed.select("topic", F.col("item").alias("key"), "_n"))
+    counted = sequences.count_positions(r.join(proposed, ["topic", "key"]), ["topic", "key", "_n"], "est_records")
     return counted.where(F.col("est_records") >= F.lit(0.95 * share) * F.col("_n")).select("topic", "key", "est_records")
 
 

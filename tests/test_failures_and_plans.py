@@ -129,3 +129,21 @@ def test_rules_are_broadcast_and_never_the_messages(spark, tmp_path):
         joins = [line for line in _plan(found).splitlines() if join in line]
         assert len(joins) == 1 and "BuildLeft" not in joins[0]
         assert sorted((r.message_id, r.pref_id) for r in found.collect()) == [(i, 1) for i in range(1, 2000, 2)]
+
+
+def test_no_task_gets_all_records_of_a_hot_key(spark, data_root):
+    from logtable.plans import audit_jobs
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        assert "SortMergeJoin" not in _plan(audit_jobs.hot_keys_approx(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_positions_are_counted_once_in_blocks(spark):
+    from logtable.operators.sequences import count_positions
+
+    offsets = [None, -65, -64, -1, 0, 63, 64, 2**62, *range(1000, 1500)]
+    rows = spark.createDataFrame([(t, p, o) for t in ("a", None) for p in (0, 1) for o in offsets * 2], "topic string, partition int, offset long")
+    assert {(r.topic, r.records) for r in count_positions(rows, ["topic"]).collect()} == {("a", 2 * len(offsets)), (None, 2 * len(offsets))}
