@@ -208,9 +208,8 @@ def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
     j = _json_views(spark, base)
     obj = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     m = j.select("topic", "partition", "offset", F.explode(obj).alias("field", "_fv"))
-    # Deduplicate the narrow (record, field, type) rows, not the payloads.
-    m = m.select("topic", "partition", "offset", "field", json_kind(F.col("_fv")).alias("json_type")).distinct()
-    return m.groupBy("topic", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    m = m.select("topic", "partition", "offset", "field", json_kind(F.col("_fv")).alias("json_type"))
+    return sequences.count_positions(m, ["topic", "field", "json_type"])
 
 
 def bad_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:

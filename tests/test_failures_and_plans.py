@@ -147,3 +147,12 @@ def test_positions_are_counted_once_in_blocks(spark):
     offsets = [None, -65, -64, -1, 0, 63, 64, 2**62, *range(1000, 1500)]
     rows = spark.createDataFrame([(t, p, o) for t in ("a", None) for p in (0, 1) for o in offsets * 2], "topic string, partition int, offset long")
     assert {(r.topic, r.records) for r in count_positions(rows, ["topic"]).collect()} == {("a", 2 * len(offsets)), (None, 2 * len(offsets))}
+
+
+def test_field_profile_groups_no_single_positions(spark, data_root):
+    import re
+
+    from logtable.plans import audit_jobs
+
+    plan = _plan(audit_jobs.payload_field_profile(spark, os.path.join(data_root, "sf0.001")))
+    assert not re.search(r"keys=\[[^\]]*\boffset#", plan)
