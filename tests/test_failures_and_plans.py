@@ -131,12 +131,26 @@ def test_rules_are_broadcast_and_never_the_messages(spark, tmp_path):
         assert sorted((r.message_id, r.pref_id) for r in found.collect()) == [(i, 1) for i in range(1, 2000, 2)]
 
 
-def test_no_task_gets_all_records_of_a_hot_key(spark, data_root):
+def _captures(spark, folder):
+    """Every topic with 200 records, each captured twice; half of them have the key ``k0``."""
+    from logtable.plans.audit_jobs import RECORD_TOPICS
+
+    for topic in RECORD_TOPICS:
+        spark.range(400).selectExpr(
+            f"'{topic}' AS topic", "0 AS partition", "id div 2 AS offset", "timestamp_seconds(id div 2) AS timestamp", "0 AS timestamp_type",
+            "cast(concat('k', (id div 2) * ((id div 2) % 2)) AS binary) AS key", "cast('{\"a\": 1, \"b\": \"x\"}' AS binary) AS value",
+        ).write.parquet(f"{folder}/{topic}.parquet")
+    return str(folder)
+
+
+def test_no_task_gets_all_records_of_a_hot_key(spark, tmp_path):
     from logtable.plans import audit_jobs
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
     try:
-        assert "SortMergeJoin" not in _plan(audit_jobs.hot_keys_approx(spark, os.path.join(data_root, "sf0.001")))
+        hot = audit_jobs.hot_keys_approx(spark, _captures(spark, tmp_path), share=0.1)
+        assert "SortMergeJoin" not in _plan(hot)
+        assert {tuple(r) for r in hot.collect()} == {(t, "k0", 100) for t in audit_jobs.RECORD_TOPICS}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -149,10 +163,11 @@ def test_positions_are_counted_once_in_blocks(spark):
     assert {(r.topic, r.records) for r in count_positions(rows, ["topic"]).collect()} == {("a", 2 * len(offsets)), (None, 2 * len(offsets))}
 
 
-def test_field_profile_groups_no_single_positions(spark, data_root):
+def test_field_profile_groups_no_single_positions(spark, tmp_path):
     import re
 
     from logtable.plans import audit_jobs
 
-    plan = _plan(audit_jobs.payload_field_profile(spark, os.path.join(data_root, "sf0.001")))
-    assert not re.search(r"keys=\[[^\]]*\boffset#", plan)
+    profile = audit_jobs.payload_field_profile(spark, _captures(spark, tmp_path))
+    assert not re.search(r"keys=\[[^\]]*\boffset#", _plan(profile))
+    assert {tuple(r) for r in profile.collect()} == {(t, f, k, 200) for t in audit_jobs.JSON_TOPICS for f, k in (("a", "number"), ("b", "string"))}
